@@ -25,7 +25,7 @@ def distinct_count(df: DataFrame, by: Sequence[str], value: str, out: str, *,
     small = approx.filter(F.col("_approx") < F.lit(2 * exact_below)).select(*by)
     exact = (df.filter(F.col(value).isNotNull())
              .join(checked_broadcast(small), by, "left_semi")
-             .groupBy(*by, value).agg()
+             .select(*by, value).distinct()
              .groupBy(*by).agg(F.count(F.lit(1)).alias("_exact")))
     return (approx.join(exact, by, "left")
             .select(*by, F.coalesce("_exact", "_approx").cast("bigint").alias(out)))

@@ -51,7 +51,7 @@ def flag_by_table(df: DataFrame, watch_words: DataFrame, out: str = "listed") ->
     """
     listed = checked_broadcast(listed_words(watch_words))
     return (df.join(listed, "word", "left")
-            .withColumn(out, F.col("_listed").isNotNull()).drop("_listed"))
+            .select(*df.columns, F.col("_listed").isNotNull().alias(out)))
 
 
 def word_counts(tokens_df: DataFrame, by: Sequence[str] = (), out: str = "total") -> DataFrame:

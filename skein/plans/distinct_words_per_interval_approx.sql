@@ -1,0 +1,10 @@
+-- Distinct words per 30-second interval (exact).
+WITH l AS (
+  SELECT line_id, any_value(source) AS source, any_value(received_at) AS received_at,
+         any_value(sent_at) AS sent_at, any_value(line) AS line
+  FROM text_lines GROUP BY line_id
+), t AS (SELECT time_bucket(INTERVAL '30 seconds', received_at) AS interval_start, unnest(CASE WHEN line IS NULL THEN []::VARCHAR[]
+                     WHEN line = '' THEN ['']
+                     WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM l)
+SELECT interval_start, count(DISTINCT word) AS approx_distinct FROM t GROUP BY ALL

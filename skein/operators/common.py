@@ -72,3 +72,27 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
+                      value: str, out: str) -> DataFrame:
+    """``value`` of the previous row per ``keys`` in ``order`` (null for the first).
+
+    ``block`` must be non-decreasing along ``order`` (for example the batch id
+    shifted right).  Inside a block a plain ``lag`` applies; the first row of a
+    block takes the last value of the previous non-empty block from a per-block
+    summary, so no task orders more than one block.
+    """
+    keys, order = list(keys), list(order)
+    x = df.withColumn("_prev_blk", block)
+    inner = Window.partitionBy(*keys, "_prev_blk").orderBy(*order)
+    x = (x.withColumn(out, F.lag(value).over(inner))
+         .withColumn("_prev_rn", F.row_number().over(inner)))
+    last = x.groupBy(*keys, "_prev_blk").agg(
+        F.max_by(value, F.struct(*order)).alias("_blk_last"))
+    before = Window.partitionBy(*keys).orderBy("_prev_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = last.select(*keys, "_prev_blk", F.last("_blk_last").over(before).alias("_carry"))
+    return (x.join(carry, [*keys, "_prev_blk"])
+            .withColumn(out, F.when(F.col("_prev_rn") == 1, F.col("_carry")).otherwise(F.col(out)))
+            .drop("_prev_blk", "_prev_rn", "_carry"))

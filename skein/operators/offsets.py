@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.operators.common import one_per_key
@@ -33,28 +33,38 @@ def distinct_positions(records: DataFrame, copies: str | None = None) -> DataFra
     return one_per_key(records, POSITION_KEY, copies=copies)
 
 
-def rank_by_offset(records: DataFrame, out: str = "rank", *,
-                   keys: Sequence[str] = PARTITION_KEY,
-                   block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
-    """0-based rank of each row by ``offset`` within ``keys``.
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
+                out: str) -> DataFrame:
+    """0-based rank of each row in ``order`` within ``keys``.
 
-    ``records`` must hold one row per position.  Ranks are the block's count
-    of earlier records (a prefix sum over a per-block summary, one row per
-    million offsets) plus the row number inside the block.
+    ``block`` must be non-decreasing along ``order``.  A rank is the count of
+    rows in earlier blocks (a prefix sum over a small per-block summary) plus
+    the row number inside the block, so a task only ever orders one block.
     """
-    keys = list(keys)
+    keys, order = list(keys), list(order)
     blk = "_rank_blk"
-    x = records.withColumn(blk, F.shiftright(F.col("offset"), block_bits))
+    x = df.withColumn(blk, block)
     counts = x.groupBy(*keys, blk).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select(*keys, blk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    inner = Window.partitionBy(*keys, blk).orderBy("offset")
+    inner = Window.partitionBy(*keys, blk).orderBy(*order)
     ranked = x.withColumn("_r", F.row_number().over(inner))
     return (ranked.join(base, [*keys, blk])
             .withColumn(out, (F.col("_base") + F.col("_r") - 1).cast("bigint"))
             .drop(blk, "_base", "_r"))
 
 
+def rank_by_offset(records: DataFrame, out: str = "rank", *,
+                   keys: Sequence[str] = PARTITION_KEY,
+                   block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
+    """0-based rank of each record by ``offset`` within its partition.
+
+    ``records`` must hold one row per position; offsets are then unique, so an
+    offset block of 2^block_bits holds at most that many rows.
+    """
+    return rank_within(records, keys, ["offset"], F.shiftright(F.col("offset"), block_bits), out)
+
+
 def capped_batches(records: DataFrame, cap: int = BATCH_CAP, out: str = "batch_id",
                    keys: Sequence[str] = PARTITION_KEY) -> DataFrame:
     """Batch of each record when every batch reads at most ``cap`` records per

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skein.functions.codecs import be4_to_int, int_to_be4, utf8_bytes, utf8_text
 from skein.operators.common import one_per_key
-from skein.operators.publish import encode_messages, publish
+from skein.operators.publish import append_to_log, encode_messages, publish
+from skein.session import new_job_dir
 from skein.sources.tables import read_table
 
 # Partitions of every topic the outbox publishes to.
@@ -29,8 +30,14 @@ def encode_outbox_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Messages published to two-partition topics with empty logs."""
-    return publish(messages(spark, root), PUBLISH_PARTITIONS)
+    """Publish messages to two-partition topics whose logs start empty: append
+    them to each topic's log and return the published records."""
+    job = new_job_dir(spark, "publish")
+    published = publish(messages(spark, root), PUBLISH_PARTITIONS)
+    published.write.parquet(f"{job}/published")
+    out = spark.read.parquet(f"{job}/published")
+    append_to_log(out, f"{job}/log")
+    return out
 
 
 def record_round_trip(spark: SparkSession, root: str) -> DataFrame:

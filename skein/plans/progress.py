@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.timebuckets import epoch_floor
 from skein.operators.progress import invalid_payloads, latest_per_batch, parsed, progress_rows
+from skein.session import new_job_dir
 from skein.sources.tables import read_table
 
 # Relative accuracy parameter of the percentile sketch (1 / 10,000 of the rank).
@@ -17,7 +18,7 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "progress_events")
 
 
-def progress_table(spark: SparkSession, root: str) -> DataFrame:
+def typed_progress(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per query run and batch; of two events for one key the later one."""
     latest = latest_per_batch(progress_rows(events(spark, root)),
                               ["query_name", "run_id", "batch_id"])
@@ -25,6 +26,15 @@ def progress_table(spark: SparkSession, root: str) -> DataFrame:
                          "input_rps", "processed_rps", "trigger_ms", "add_batch_ms")
 
 
+def progress_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store the typed progress table, and the events whose payload does not
+    parse (with their event_id) in a quarantine table."""
+    job = new_job_dir(spark, "progress-table")
+    progress_quarantine(spark, root).write.parquet(f"{job}/quarantine")
+    typed_progress(spark, root).write.parquet(f"{job}/progress")
+    return spark.read.parquet(f"{job}/progress")
+
+
 def progress_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Events whose payload does not parse, kept with their event_id."""
     return invalid_payloads(events(spark, root))

@@ -17,6 +17,7 @@ from skein.operators.offsets import OFFSET_BLOCK_BITS, distinct_positions
 from skein.operators.records import (decoded, log_line, newest_per_key, quarantine_reason,
                                      size_bucket)
 from skein.operators.words import word_counts
+from skein.session import new_job_dir
 from skein.sources.tables import read_table
 
 # A record this much older than an earlier offset of its partition is late.
@@ -107,16 +108,30 @@ def late_record_report(spark: SparkSession, root: str) -> DataFrame:
                     ((F.col("_high") - F.col("_ts")) / F.lit(SECOND)).alias("delay_s")))
 
 
+def checked_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record (once) with all its columns and the first rule it fails, or 'ok'."""
+    return distinct_positions(records(spark, root)).withColumn("reason", quarantine_reason())
+
+
 def invalid_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every record with the first rule it fails (or 'ok')."""
-    return positions(spark, root, "key", "value").select(
-        "topic", "partition", "offset", quarantine_reason().alias("reason"))
+    """Validate records in one pass: valid ones go to ``clean``, the others with
+    their reason to ``quarantine``; returns the reason of every record."""
+    job = new_job_dir(spark, "record-quarantine")
+    (checked_records(spark, root)
+     .withColumn("quarantined", F.col("reason") != "ok")
+     .write.partitionBy("quarantined").parquet(f"{job}/checked"))
+    return (spark.read.parquet(f"{job}/checked")
+            .select("topic", "partition", "offset", "reason"))
+
+
+def clean_records(spark: SparkSession, checked_dir: str) -> DataFrame:
+    """The clean table written by ``invalid_record_quarantine``."""
+    return spark.read.parquet(checked_dir).filter(~F.col("quarantined")).drop("quarantined", "reason")
 
 
-def write_quarantine(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Split checked records into the clean table and the quarantine table."""
-    checked.filter(F.col("reason") == "ok").write.mode("overwrite").parquet(clean_path)
-    checked.filter(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine_path)
+def quarantined_records(spark: SparkSession, checked_dir: str) -> DataFrame:
+    """The quarantine table written by ``invalid_record_quarantine``."""
+    return spark.read.parquet(checked_dir).filter(F.col("quarantined")).drop("quarantined")
 
 
 def distinct_keys_per_partition_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -205,12 +220,21 @@ def topic_word_count(spark: SparkSession, root: str) -> DataFrame:
     return word_counts(toks, by=["span_start"])
 
 
-def per_record_sink(spark: SparkSession, root: str) -> DataFrame:
+def record_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every record as its log text line."""
     return positions(spark, root, "value").select("topic", "partition", "offset",
                                                   log_line().alias("line"))
 
 
+def per_record_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Emit every record as a log line: text files in one folder per topic, in
+    (partition, offset) order; returns the emitted lines with their positions."""
+    job = new_job_dir(spark, "record-log")
+    lines_df = record_log_lines(spark, root)
+    write_record_log(lines_df, f"{job}/text")
+    return lines_df
+
+
 def write_record_log(lines_df: DataFrame, path: str) -> None:
     """Write log lines as text, one folder per topic, in (partition, offset) order.
 

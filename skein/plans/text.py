@@ -17,6 +17,7 @@ from skein.operators.common import checked_broadcast, prefix_sum
 from skein.operators.sessions import sessions
 from skein.operators.words import (cut_cell, distinct_lines, explode_tokens, flag_by_table,
                                    flag_words, top_words, word_counts)
+from skein.session import new_job_dir
 from skein.sources.tables import read_table
 
 # Interval of the word-count job and batch of the SQL word-count job, in seconds.
@@ -207,7 +208,7 @@ def heavy_hitter_words_approx(spark: SparkSession, root: str) -> DataFrame:
             .select("hour_start", "word", F.col("total").alias("approx_total")))
 
 
-def line_validation(spark: SparkSession, root: str) -> DataFrame:
+def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Label each line: null, empty, blank, oversized, late_client or ok."""
     df = lines(spark, root)
     line = F.col("line")
@@ -222,6 +223,22 @@ def line_validation(spark: SparkSession, root: str) -> DataFrame:
                      F.char_length(line).cast("int").alias("n_chars"), label.alias("label"))
 
 
+# Labels whose lines are kept out of counting.
+QUARANTINED_LABELS = ("null", "oversized")
+
+
+def line_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate lines before counting: store every line's label, and the null and
+    oversized lines (with their text) in a quarantine table."""
+    job = new_job_dir(spark, "line-validation")
+    labelled_lines(spark, root).write.parquet(f"{job}/labels")
+    labels = spark.read.parquet(f"{job}/labels")
+    held = labels.filter(F.col("label").isin(*QUARANTINED_LABELS)).select("line_id", "label")
+    (lines(spark, root).join(held, "line_id")
+     .write.parquet(f"{job}/quarantine"))
+    return labels
+
+
 def watch_list_audit(spark: SparkSession, root: str) -> DataFrame:
     """Problems in the hand-kept watch list: nulls, repeats, and entries that
     differ from another only by surrounding white space or letter case."""

@@ -25,15 +25,19 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
-    """One row per ``keys``; other columns are taken from any copy (copies are
-    identical).  With ``copies`` set, adds the number of input rows per key."""
-    others = [c for c in df.columns if c not in keys]
-    aggs = [F.any_value(c).alias(c) for c in others]
+    """One row per ``keys`` for tables whose rows sharing ``keys`` are identical
+    copies.  With ``copies`` set, adds the number of input rows per key.
+
+    Grouping by every column of the (already narrowed) projection keeps the
+    aggregate hash-based -- a ``first()`` over text or bytes would force a sort
+    -- and its partial step merges copies before the shuffle.
+    """
     if copies:
-        aggs.append(F.count(F.lit(1)).alias(copies))
-    if not aggs:
-        return df.dropDuplicates(list(keys))
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns, *([copies] if copies else []))
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the projection")
+    return df.distinct()
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -15,8 +15,10 @@ def _get(v: Column, path: str, type_: str) -> Column:
 
 
 def parsed(events: DataFrame) -> DataFrame:
-    """Events (one per event_id) with the payload as a variant ``_v`` (null if invalid)."""
-    return (events.dropDuplicates(["event_id"])
+    """Events (one per event_id; copies are identical) with the payload parsed
+    as a variant ``_v`` (null if invalid)."""
+    cols = ["event_id", "query_name", "run_id", "event_type", "logged_at", "payload"]
+    return (events.select(*cols).distinct()
             .withColumn("_v", F.try_parse_json("payload")))
 
 

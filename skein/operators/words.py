@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import WORD_LIST_3_5, in_word_list, tokens
-from skein.operators.common import checked_broadcast
+from skein.operators.common import checked_broadcast, one_per_key
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (rows sharing a line id are copies)."""
-    return lines.dropDuplicates(["line_id"])
+def distinct_lines(lines: DataFrame, *cols: str) -> DataFrame:
+    """One row per ``line_id`` with ``cols`` (rows sharing a line id are copies)."""
+    return one_per_key(lines.select("line_id", *cols), ["line_id"])
 
 
 def explode_tokens(lines: DataFrame, keep: Sequence[str] = ("line_id",),

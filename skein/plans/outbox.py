@@ -16,7 +16,7 @@ PUBLISH_PARTITIONS = 2
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "outbox_messages").dropDuplicates(["msg_id"])
+    return one_per_key(read_table(spark, root, "outbox_messages"), ["msg_id"])
 
 
 def outbox_dedup(spark: SparkSession, root: str) -> DataFrame:

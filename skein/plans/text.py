@@ -29,13 +29,15 @@ MAX_LINE_CHARS = 10_000
 LATE_CLIENT_SECONDS = 60
 
 
-def lines(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_lines(read_table(spark, root, "text_lines"))
+def lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """One row per line_id with ``cols``; the projection is narrowed before copies
+    are removed, so only the needed columns are read and shuffled."""
+    return distinct_lines(read_table(spark, root, "text_lines"), *cols)
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every token of every line with its 0-based position."""
-    return explode_tokens(lines(spark, root).select("line_id", "line"))
+    return explode_tokens(lines(spark, root, "line"))
 
 
 def blacklist_flag(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +51,8 @@ def blacklist_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _timed_tokens(spark: SparkSession, root: str, seconds: int, col: str) -> DataFrame:
-    src = lines(spark, root).select("line", epoch_floor("received_at", seconds).alias(col))
+    src = lines(spark, root, "received_at", "line").select(
+        "line", epoch_floor("received_at", seconds).alias(col))
     return explode_tokens(src, keep=(col,), with_pos=False)
 
 
@@ -93,7 +96,7 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def top_words_overall(spark: SparkSession, root: str) -> DataFrame:
     """The hundred most frequent words of the whole stream and their share of all tokens."""
-    toks = explode_tokens(lines(spark, root).select("line"), keep=(), with_pos=False)
+    toks = explode_tokens(lines(spark, root, "line"), keep=(), with_pos=False)
     counts = word_counts(toks)
     n_tokens = counts.agg(F.sum("total")).scalar()
     top = counts.orderBy(F.desc("total"), F.asc("word")).limit(100)
@@ -127,7 +130,8 @@ def sliding_window_word_counts(spark: SparkSession, root: str) -> DataFrame:
     to the three windows that contain the slice, which moves three rows per
     (slice, word) instead of three per token.
     """
-    slices = lines(spark, root).select("line", bucket_index("received_at", 10).alias("_s"))
+    slices = lines(spark, root, "received_at", "line").select(
+        "line", bucket_index("received_at", 10).alias("_s"))
     counts = word_counts(explode_tokens(slices, keep=("_s",), with_pos=False), by=["_s"])
     spread = counts.withColumn("_w", F.explode(F.sequence(F.col("_s") - 2, F.col("_s"))))
     return (spread.groupBy("_w", "word").agg(F.sum("total").alias("total"))
@@ -148,7 +152,7 @@ def event_time_word_counts(spark: SparkSession, root: str) -> DataFrame:
     send time seen in earlier batches minus the delay, and lines sent before it
     are dropped, as a streaming watermark would drop them.
     """
-    src = (lines(spark, root).filter(F.col("sent_at").isNotNull())
+    src = (lines(spark, root, "received_at", "sent_at", "line").filter(F.col("sent_at").isNotNull())
            .select("line", "sent_at", bucket_index("received_at", SQL_BATCH_INTERVAL).alias("_b")))
     per_batch = src.groupBy("_b").agg(F.max(F.unix_micros("sent_at")).alias("_max_sent"))
     marks = prefix_max(per_batch, [], "_b", "_max_sent", "_seen").select(
@@ -167,14 +171,15 @@ SESSION_GAP_SECONDS = 300
 
 def source_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions of each relay: runs of lines less than five minutes apart."""
-    s = sessions(lines(spark, root).select("source", "received_at"), "source", "received_at",
+    s = sessions(lines(spark, root, "source", "received_at"), "source", "received_at",
                  SESSION_GAP_SECONDS)
     return s.withColumnRenamed("n_rows", "n_lines")
 
 
 def watchlist_hits_by_source_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per relay and hour of arrival: tokens, watch-list hits and distinct words hit."""
-    src = lines(spark, root).select("source", epoch_floor("received_at", 3600).alias("hour_start"),
+    src = lines(spark, root, "source", "received_at", "line").select(
+        "source", epoch_floor("received_at", 3600).alias("hour_start"),
                                     "line")
     toks = src.select("source", "hour_start", F.explode_outer(tokens_of("line")).alias("word"))
     flagged = flag_by_table(toks, read_table(spark, root, "watch_words"))
@@ -210,7 +215,7 @@ def heavy_hitter_words_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Label each line: null, empty, blank, oversized, late_client or ok."""
-    df = lines(spark, root)
+    df = lines(spark, root, "source", "received_at", "sent_at", "line")
     line = F.col("line")
     label = (F.when(line.isNull(), "null")
              .when(line == "", "empty")
@@ -234,7 +239,7 @@ def line_validation(spark: SparkSession, root: str) -> DataFrame:
     labelled_lines(spark, root).write.parquet(f"{job}/labels")
     labels = spark.read.parquet(f"{job}/labels")
     held = labels.filter(F.col("label").isin(*QUARANTINED_LABELS)).select("line_id", "label")
-    (lines(spark, root).join(held, "line_id")
+    (lines(spark, root, "source", "received_at", "sent_at", "line").join(held, "line_id")
      .write.parquet(f"{job}/quarantine"))
     return labels
 

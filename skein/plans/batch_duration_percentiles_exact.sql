@@ -1,4 +1,4 @@
--- Trigger durations per query and hour, the reference for the percentile estimates.
+-- Trigger durations per query and hour: the exact values the percentile estimates are checked against.
 WITH e AS (SELECT event_id, any_value(query_name) AS query_name, any_value(run_id) AS run_id,
                   any_value(event_type) AS event_type, any_value(logged_at) AS logged_at,
                   any_value(payload) AS payload

@@ -1,4 +1,4 @@
--- Exact records and distinct keys per topic partition, the reference for the estimate.
+-- Exact records and distinct keys per topic partition, to check the estimate against.
 WITH p AS (
   SELECT topic, "partition", "offset", any_value("key") AS "key", any_value(value) AS value,
          any_value("timestamp") AS "timestamp", count(*) AS copies

@@ -1,4 +1,4 @@
--- Exact distinct words per 30-second interval, the reference for the estimate.
+-- Exact distinct words per 30-second interval, to check the estimate against.
 WITH l AS (
   SELECT line_id, any_value(source) AS source, any_value(received_at) AS received_at,
          any_value(sent_at) AS sent_at, any_value(line) AS line

@@ -52,3 +52,17 @@ def append_to_log(published: DataFrame, log_path: str) -> None:
     """Append published records to a topic log stored as Parquet by topic."""
     (published.select("topic", "partition", "offset", "key", "value")
      .write.mode("append").partitionBy("topic").parquet(log_path))
+
+
+def generate_messages(spark, count: int, topic: str, seed: int = 0,
+                      n_slices: int | None = None) -> DataFrame:
+    """``count`` messages for ``topic`` with int keys 0..count-1 and random UUID
+    text bodies, in the outbox schema.
+
+    The UUIDs come from a seeded generator that restarts per slice, so a slice
+    recomputed after a lost executor yields the same messages.
+    """
+    ids = spark.range(count, numPartitions=n_slices) if n_slices else spark.range(count)
+    return ids.select(F.col("id").alias("msg_id"), F.lit(topic).alias("topic"),
+                      F.col("id").cast("int").alias("key"), F.uuid(seed).alias("body"),
+                      F.current_timestamp().alias("created_at"))

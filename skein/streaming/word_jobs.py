@@ -18,10 +18,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.text import WORD_LIST_3_5, in_word_list
+from skein.functions.text import WORD_LIST_3_5, in_word_list, tokens
 from skein.functions.timebuckets import epoch_floor
 from skein.operators.words import explode_tokens, top_words
-from skein.streaming.runner import run_foreach_batch
+from skein.streaming.runner import DRAIN, run_foreach_batch
 
 log = logging.getLogger("skein.streaming.words")
 
@@ -143,3 +143,33 @@ def run_batch_sql(spark: SparkSession, lines: DataFrame, job_dir: str, statement
 def read_batch_sql(spark: SparkSession, job_dir: str) -> DataFrame:
     """Every stored per-batch result of a batch-SQL job, with its ``batch_id``."""
     return spark.read.parquet(f"{job_dir}/results")
+
+
+def run_event_time_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
+                              window_seconds: int = 60, delay: str = "10 minutes",
+                              trigger: dict | None = None) -> None:
+    """Word counts per window of client send time, with Spark's event-time watermark.
+
+    The watermark trails the latest send time seen in earlier micro-batches by
+    ``delay``.  A line whose window ended before the watermark in force when
+    its micro-batch started is dropped, and a window's counts are written once
+    (append mode) when the watermark passes the window's end.
+    Repeated deliveries are dropped by ``line_id`` under the same watermark.
+    """
+    timed = (lines.filter(F.col("sent_at").isNotNull())
+             .withWatermark("sent_at", delay)
+             .dropDuplicatesWithinWatermark(["line_id"]))
+    toks = timed.select(F.window("sent_at", f"{window_seconds} seconds").alias("w"),
+                        F.explode(tokens("line")).alias("word"))
+    counts = (toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("total"))
+              .select(F.col("w.start").alias("window_start"), "word", "total"))
+    query = (counts.writeStream.format("parquet").outputMode("append")
+             .option("path", f"{job_dir}/windows")
+             .option("checkpointLocation", f"{job_dir}/checkpoint")
+             .trigger(**(trigger or DRAIN)).start())
+    query.awaitTermination()
+
+
+def read_event_time_word_count(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Counts of the windows an event-time job has closed so far."""
+    return spark.read.parquet(f"{job_dir}/windows")

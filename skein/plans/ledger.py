@@ -269,3 +269,17 @@ def replay_from_offsets(spark: SparkSession, root: str, group_id: str = "ingest-
             .join(checked_broadcast(starts), ["topic", "partition"])
             .filter(F.col("offset") >= F.col("start_offset"))
             .select("topic", "partition", "offset", "value", "start_offset"))
+
+
+def ledger_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows whose recorded ``n_records`` differs from the records present
+    in their range, with both counts; a clean ledger gives no rows."""
+    rows = distinct_ledger(spark, root)
+    present = (join_offset_ranges(record_positions(spark, root), rows)
+               .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("present")))
+    return (rows.join(present, rows.columns, "left")
+            .withColumn("present", F.coalesce("present", F.lit(0)))
+            .filter(F.col("present") != F.col("n_records"))
+            .select("group_id", "batch_id", "topic", "partition", "from_offset", "until_offset",
+                    "n_records", "present",
+                    (F.col("n_records") - F.col("present")).alias("difference")))

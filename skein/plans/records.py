@@ -245,3 +245,37 @@ def write_record_log(lines_df: DataFrame, path: str) -> None:
      .sortWithinPartitions("topic", "partition", "offset")
      .select("topic", "line")
      .write.mode("overwrite").partitionBy("topic").text(path))
+
+
+def redelivery_by_partition_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition and hour of record time: deliveries, distinct records,
+    records delivered more than once and the extra copies, to watch how often the
+    at-least-once path redelivers."""
+    per_position = (records(spark, root)
+                    .select("topic", "partition", "offset",
+                            epoch_floor("timestamp", 3600).alias("hour_start"))
+                    .groupBy("topic", "partition", "offset", "hour_start")
+                    .agg(F.count(F.lit(1)).alias("_copies")))
+    return per_position.groupBy("topic", "partition", "hour_start").agg(
+        F.sum("_copies").cast("bigint").alias("deliveries"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_copies") > 1).alias("redelivered"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("extra_copies"))
+
+
+def partition_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: how evenly its records spread over the broker's partitions
+    (empty partitions count as zero), as smallest, largest and mean partition
+    size, the largest partition's share and the largest-to-mean ratio."""
+    held = (distinct_positions(records(spark, root).select("topic", "partition", "offset"))
+            .groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_n")))
+    listed = partitions(spark, root).select("topic", "partition").distinct()
+    sizes = (listed.join(held, ["topic", "partition"], "full")
+             .withColumn("_n", F.coalesce("_n", F.lit(0))))
+    return sizes.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_partitions"),
+        F.sum("_n").cast("bigint").alias("n_records"),
+        F.min("_n").alias("min_records"), F.max("_n").alias("max_records"),
+        F.avg("_n").alias("mean_records"),
+        (F.max("_n") / F.sum("_n")).alias("max_share"),
+        (F.max("_n") / F.avg("_n")).alias("max_to_mean"))

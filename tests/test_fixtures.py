@@ -140,3 +140,15 @@ def test_capped_batches_tile_each_partition(spark, scratch, cap):
     df = spark.createDataFrame([("t", 0, o) for o in offs], "topic string, partition int, offset long")
     got = {r.offset: r.batch_id for r in capped_batches(df, cap).collect()}
     assert got == {o: i // cap for i, o in enumerate(offs)}
+
+
+def test_ledger_count_check_finds_wrong_counts(spark, scratch):
+    t = _ts("2026-03-02T00:00:00")
+    # batch 1 claims 4 records where only offsets 3 and 5 exist; batch 2 is right
+    led = [("g0", 0, "topicA", 0, 0, 3, 3, t), ("g0", 1, "topicA", 0, 3, 6, 4, t),
+           ("g0", 2, "topicA", 0, 6, 6, 0, t)]
+    _write(spark, scratch, "offset_commits", led, schemas.LEDGER)
+    recs = [("topicA", 0, o, None, b"v", t, 0, None) for o in (0, 1, 2, 3, 5, 3)]
+    _write(spark, scratch, "topic_records", recs, schemas.RECORD)
+    rows = ledger.ledger_count_check(spark, scratch).collect()
+    assert [(r.batch_id, r.n_records, r.present, r.difference) for r in rows] == [(1, 4, 2, 2)]

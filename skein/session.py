@@ -48,3 +48,26 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per task for file splits and for shuffle partitions.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, total_cores: int,
+               target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Settings that keep tasks near ``target_bytes`` for an input of ``input_bytes``.
+
+    The initial shuffle width is the input size over the target (at least two
+    waves of the cluster's cores); adaptive execution then coalesces small
+    partitions to the advisory size and splits skewed ones above five times it.
+    At 100 TB with 256 MB targets this starts about 400,000 shuffle partitions.
+    """
+    width = max(2 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(5 * target_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.operators.common import checked_broadcast
+from skein.operators.common import checked_broadcast, materialize
 
 
 def distinct_count(df: DataFrame, by: Sequence[str], value: str, out: str, *,
@@ -38,7 +38,7 @@ def prefix_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
     ``common.prefix_sum``."""
     keys = list(keys)
     blk = "_pmax_blk"
-    x = df.withColumn(blk, F.shiftright(F.col(order), block_bits))
+    x = materialize(df.withColumn(blk, F.shiftright(F.col(order), block_bits)))
     inner = Window.partitionBy(*keys, blk).orderBy(order).rangeBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     x = x.withColumn(out, F.max(value).over(inner))

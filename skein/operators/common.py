@@ -40,6 +40,21 @@ def one_per_key(df: DataFrame, keys: Sequence[str], copies: str | None = None) -
     return df.distinct()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    For an input that feeds several branches of one plan (a scan and a
+    per-block summary of the same rows): the rows are written once to the
+    shared checkpoint folder, every branch reads them back, and a lost executor
+    re-reads them instead of recomputing the shuffles that made them.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        from skein.session import shared_dir
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.operators.common import one_per_key
+from skein.operators.common import materialize, one_per_key
 
 PARTITION_KEY = ("topic", "partition")
 POSITION_KEY = ("topic", "partition", "offset")
@@ -43,7 +43,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], block:
     """
     keys, order = list(keys), list(order)
     blk = "_rank_blk"
-    x = df.withColumn(blk, block)
+    x = materialize(df.withColumn(blk, block))
     counts = x.groupBy(*keys, blk).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select(*keys, blk, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.timebuckets import SECOND
+from skein.operators.common import materialize
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
@@ -21,7 +22,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     plus the gap) and ``n_rows``."""
     gap = gap_seconds * SECOND
     x = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(ts)).alias("_t"))
-    x = x.withColumn("_c", F.floor(F.col("_t") / F.lit(gap)).cast("bigint"))
+    x = materialize(x.withColumn("_c", F.floor(F.col("_t") / F.lit(gap)).cast("bigint")))
 
     # Latest time of every chunk, offered to the next chunk.
     last_of_chunk = (x.groupBy("_k", "_c").agg(F.max("_t").alias("_prev_chunk_max"))
@@ -30,11 +31,12 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     earlier = (Window.partitionBy("_k", "_c").orderBy("_t")
                .rangeBetween(Window.unboundedPreceding, -1))
     x = x.withColumn("_prev", F.max("_t").over(earlier))
-    x = (x.join(last_of_chunk, ["_k", "_c"], "left")
-         .withColumn("_prev", F.coalesce("_prev", "_prev_chunk_max"))
-         .withColumn("_start", F.when(F.col("_prev").isNull()
-                                      | (F.col("_t") - F.col("_prev") >= F.lit(gap)), F.col("_t")))
-         .drop("_prev_chunk_max", "_prev"))
+    x = materialize(x.join(last_of_chunk, ["_k", "_c"], "left")
+                    .withColumn("_prev", F.coalesce("_prev", "_prev_chunk_max"))
+                    .withColumn("_start", F.when(F.col("_prev").isNull()
+                                                 | (F.col("_t") - F.col("_prev") >= F.lit(gap)),
+                                                 F.col("_t")))
+                    .drop("_prev_chunk_max", "_prev"))
 
     # Session of each row: the latest start at or before it, in this chunk or carried in.
     upto = Window.partitionBy("_k", "_c").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)

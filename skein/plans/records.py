@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import tokens
 from skein.functions.timebuckets import SECOND, epoch_floor
 from skein.operators.aggregates import distinct_count, prefix_max
-from skein.operators.common import checked_broadcast
+from skein.operators.common import checked_broadcast, materialize
 from skein.operators.offsets import OFFSET_BLOCK_BITS, distinct_positions
 from skein.operators.records import (decoded, log_line, newest_per_key, quarantine_reason,
                                      size_bucket)
@@ -51,7 +51,7 @@ def dedupe_redelivered_records(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_key_skew(spark: SparkSession, root: str) -> DataFrame:
     """Keys holding at least 1% of their topic's records, with their partition spread."""
-    pos = positions(spark, root, "key")
+    pos = materialize(positions(spark, root, "key"))
     per_key = pos.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("partition").alias("n_partitions"))
@@ -147,10 +147,10 @@ def offset_holes(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of missing offsets inside each partition's retained log."""
     tp = partitions(spark, root).select("topic", "partition", "log_start_offset", "log_end_offset")
     bounds = checked_broadcast(tp)
-    pos = (distinct_positions(records(spark, root).select("topic", "partition", "offset"))
-           .join(bounds, ["topic", "partition"])
-           .filter((F.col("offset") >= F.col("log_start_offset"))
-                   & (F.col("offset") < F.col("log_end_offset"))))
+    pos = materialize(distinct_positions(records(spark, root).select("topic", "partition", "offset"))
+                      .join(bounds, ["topic", "partition"])
+                      .filter((F.col("offset") >= F.col("log_start_offset"))
+                              & (F.col("offset") < F.col("log_end_offset"))))
     with_prev = prefix_max(pos, ["topic", "partition"], "offset", "offset", "_prev",
                            block_bits=OFFSET_BLOCK_BITS)
     prev = F.coalesce(F.col("_prev"), F.col("log_start_offset") - 1)

@@ -152,3 +152,24 @@ def test_ledger_count_check_finds_wrong_counts(spark, scratch):
     _write(spark, scratch, "topic_records", recs, schemas.RECORD)
     rows = ledger.ledger_count_check(spark, scratch).collect()
     assert [(r.batch_id, r.n_records, r.present, r.difference) for r in rows] == [(1, 4, 2, 2)]
+
+
+def test_start_policies(spark, scratch):
+    from skein.streaming.ingest import start_offsets
+    t = _ts("2026-03-02T00:00:00")
+    parts = spark.createDataFrame([("a", 0, 1, [1], 5, 9, "delete", t),
+                                   ("a", 1, 1, [1], 0, 4, "delete", t)], schemas.TOPIC_PARTITION)
+    commits = spark.createDataFrame([("g", 0, "a", 0, 5, 7, 2, t)], schemas.LEDGER)
+    got = lambda policy: sorted(tuple(r) for r in start_offsets(parts, commits, "g", policy).collect())
+    assert got("earliest") == [("a", 0, 7), ("a", 1, 0)]
+    assert got("latest") == [("a", 0, 7), ("a", 1, 4)]
+    with pytest.raises(RuntimeError):
+        got("none")
+
+
+def test_one_record_round_trip(spark):
+    df = spark.createDataFrame([(42, "test-message")], "key int, body string")
+    from skein.functions.codecs import utf8_bytes
+    enc = df.select(int_to_be4("key").alias("k"), utf8_bytes("body").alias("v"))
+    back = enc.select(be4_to_int("k").alias("key"), utf8_text("v").alias("body")).collect()
+    assert [(r.key, r.body) for r in back] == [(42, "test-message")]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.aggregates import prefix_max
-from skein.operators.common import checked_broadcast, previous_in_order
+from skein.operators.common import checked_broadcast, materialize, previous_in_order
 from skein.operators.offsets import (BATCH_CAP, capped_batches, distinct_positions,
                                      join_offset_ranges)
 from skein.sources.tables import read_table
@@ -67,7 +67,8 @@ def rate_capped_batches(spark: SparkSession, root: str) -> DataFrame:
 def batch_record_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per capped ingest batch and topic, with the batch's total."""
     capped = capped_batches(record_positions(spark, root))
-    per_topic = capped.groupBy("batch_id", "topic").agg(F.count(F.lit(1)).alias("n_records"))
+    per_topic = materialize(
+        capped.groupBy("batch_id", "topic").agg(F.count(F.lit(1)).alias("n_records")))
     per_batch = per_topic.groupBy("batch_id").agg(F.sum("n_records").alias("batch_total"))
     return (per_topic.join(per_batch, "batch_id")
             .select("batch_id", "topic", "n_records",
@@ -78,8 +79,8 @@ def offset_ranges_per_batch(spark: SparkSession, root: str, group_id: str = "g0"
     """The ledger rows a capped ingest from the log start commits, idle partitions included."""
     tp = broker_partitions(spark, root)
     capped = capped_batches(record_positions(spark, root))
-    per = capped.groupBy("topic", "partition", "batch_id").agg(
-        (F.max("offset") + 1).alias("_until"), F.count(F.lit(1)).alias("_n"))
+    per = materialize(capped.groupBy("topic", "partition", "batch_id").agg(
+        (F.max("offset") + 1).alias("_until"), F.count(F.lit(1)).alias("_n")))
     return ledger_rows_for_batches(per, tp, group_id)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import tokens as tokens_of
 from skein.functions.timebuckets import SECOND, bucket_index, bucket_start, epoch_floor
 from skein.operators.aggregates import distinct_count, prefix_max
-from skein.operators.common import checked_broadcast, prefix_sum
+from skein.operators.common import checked_broadcast, materialize, prefix_sum
 from skein.operators.sessions import sessions
 from skein.operators.words import (cut_cell, distinct_lines, explode_tokens, flag_by_table,
                                    flag_words, top_words, word_counts)
@@ -97,7 +97,7 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 def top_words_overall(spark: SparkSession, root: str) -> DataFrame:
     """The hundred most frequent words of the whole stream and their share of all tokens."""
     toks = explode_tokens(lines(spark, root, "line"), keep=(), with_pos=False)
-    counts = word_counts(toks)
+    counts = materialize(word_counts(toks))
     n_tokens = counts.agg(F.sum("total")).scalar()
     top = counts.orderBy(F.desc("total"), F.asc("word")).limit(100)
     return top.select(
@@ -152,8 +152,9 @@ def event_time_word_counts(spark: SparkSession, root: str) -> DataFrame:
     send time seen in earlier batches minus the delay, and lines sent before it
     are dropped, as a streaming watermark would drop them.
     """
-    src = (lines(spark, root, "received_at", "sent_at", "line").filter(F.col("sent_at").isNotNull())
-           .select("line", "sent_at", bucket_index("received_at", SQL_BATCH_INTERVAL).alias("_b")))
+    src = materialize(
+        lines(spark, root, "received_at", "sent_at", "line").filter(F.col("sent_at").isNotNull())
+        .select("line", "sent_at", bucket_index("received_at", SQL_BATCH_INTERVAL).alias("_b")))
     per_batch = src.groupBy("_b").agg(F.max(F.unix_micros("sent_at")).alias("_max_sent"))
     marks = prefix_max(per_batch, [], "_b", "_max_sent", "_seen").select(
         "_b", (F.col("_seen") - F.lit(WATERMARK_DELAY_SECONDS * SECOND)).alias("_wm"))
@@ -206,7 +207,8 @@ def heavy_hitter_words_approx(spark: SparkSession, root: str) -> DataFrame:
     which is within any error bound; hour totals are a per-hour summary joined
     back by broadcast.
     """
-    counts = word_counts(_timed_tokens(spark, root, 3600, "hour_start"), by=["hour_start"])
+    counts = materialize(word_counts(_timed_tokens(spark, root, 3600, "hour_start"),
+                                     by=["hour_start"]))
     per_hour = counts.groupBy("hour_start").agg(F.sum("total").alias("_n"))
     return (counts.join(checked_broadcast(per_hour), "hour_start")
             .filter(F.col("total") >= F.col("_n") * F.lit(HEAVY_HITTER_SHARE))

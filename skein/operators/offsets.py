@@ -66,11 +66,12 @@ def rank_by_offset(records: DataFrame, out: str = "rank", *,
 
 
 def capped_batches(records: DataFrame, cap: int = BATCH_CAP, out: str = "batch_id",
-                   keys: Sequence[str] = PARTITION_KEY) -> DataFrame:
+                   keys: Sequence[str] = PARTITION_KEY,
+                   block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
     """Batch of each record when every batch reads at most ``cap`` records per
     partition, in offset order: ``rank div cap``.  Holes in the offsets (for
     example from compaction) do not use up the cap."""
-    ranked = rank_by_offset(records, "_rank", keys=keys)
+    ranked = rank_by_offset(records, "_rank", keys=keys, block_bits=block_bits)
     return ranked.withColumn(out, F.floor(F.col("_rank") / F.lit(cap)).cast("bigint")).drop("_rank")
 
 

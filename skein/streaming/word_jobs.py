@@ -40,13 +40,15 @@ def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
 
 
-def _preview(df: DataFrame, by: str, n: int, label: str, batch_id: int) -> None:
-    """Log the first ``n`` counts of every interval of a micro-batch."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    rows = top_words(df, [by], n).orderBy(by, "rank").collect()
-    for r in rows:
-        log.info("%s batch %d %s %s", label, batch_id, r[by], r.asDict())
+def _preview(df: DataFrame, by: str, n: int, label: str, path: str, batch_id: int) -> None:
+    """Store the first ``n`` counts of every interval of a micro-batch (most
+    frequent first, ties by word) in a preview table, and log them at INFO."""
+    top = top_words(df, [by], n)
+    _write_partial(top, path, batch_id)
+    if log.isEnabledFor(logging.INFO):
+        rows = df.sparkSession.read.parquet(f"{path}/batch_id={batch_id}").orderBy(by, "rank")
+        for r in rows.collect():
+            log.info("%s batch %d %s", label, batch_id, r.asDict())
 
 
 def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
@@ -54,7 +56,7 @@ def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                             trigger: dict | None = None) -> None:
     """Count each word per ``interval_seconds`` arrival interval into
     ``job_dir/partials`` and log up to ``preview_rows`` counts per interval."""
-    partials = f"{job_dir}/partials"
+    partials, preview = f"{job_dir}/partials", f"{job_dir}/preview"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         src = batch.select(epoch_floor("received_at", interval_seconds).alias("interval_start"),
@@ -63,7 +65,7 @@ def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                   .groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("total")))
         counts = counts.persist()
         _write_partial(counts, partials, batch_id)
-        _preview(counts, "interval_start", preview_rows, "word-count", batch_id)
+        _preview(counts, "interval_start", preview_rows, "word-count", preview, batch_id)
         counts.unpersist()
 
     run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint",
@@ -96,7 +98,7 @@ def run_flagged_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
     """The SQL word-count job: expose each micro-batch as the view ``words``, run
     ``FLAGGED_COUNT_SQL`` on it, store the counts, and report the running
     blacklist total (stored per micro-batch in ``job_dir/hits``)."""
-    partials, hits = f"{job_dir}/partials", f"{job_dir}/hits"
+    partials, hits, preview = f"{job_dir}/partials", f"{job_dir}/hits", f"{job_dir}/preview"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -106,7 +108,7 @@ def run_flagged_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
         _write_partial(counts.groupBy().agg(
             F.coalesce(F.sum(F.when(F.col("blackListed"), F.col("total"))), F.lit(0))
             .cast("bigint").alias("hits")), hits, batch_id)
-        _preview(counts, "batch_start", preview_rows, "flagged", batch_id)
+        _preview(counts, "batch_start", preview_rows, "flagged", preview, batch_id)
         if log.isEnabledFor(logging.INFO):
             total = session.read.parquet(hits).filter(F.col("batch_id") <= batch_id) \
                 .agg(F.sum("hits")).first()[0]
@@ -117,6 +119,20 @@ def run_flagged_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                       "sql_flagged_word_count", trigger)
 
 
+def read_preview(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The stored per-micro-batch previews of a word-count job."""
+    return spark.read.parquet(f"{job_dir}/preview")
+
+
+def read_running_blacklist_total(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Blacklist hits of every micro-batch of a SQL word-count job and the
+    running total after it."""
+    from pyspark.sql import Window
+    hits = spark.read.parquet(f"{job_dir}/hits")
+    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    return hits.select("batch_id", "hits", F.sum("hits").over(upto).alias("running_total"))
+
+
 def read_flagged_word_count(spark: SparkSession, job_dir: str) -> DataFrame:
     """The stored per-batch flagged word counts of a SQL word-count job."""
     return (spark.read.parquet(f"{job_dir}/partials")

@@ -91,3 +91,20 @@ def test_ingest_survives_failure_between_result_and_ledger(spark, small, scratch
     want = read_table(spark, small, "topic_records").select("topic", "partition", "offset").distinct()
     assert got.count() == want.count()
     assert got.select("topic", "partition", "offset").distinct().count() == want.count()
+
+
+def test_previews_and_running_total_are_stored(spark, medium, scratch):
+    small = medium  # the larger table holds blacklisted tokens
+    src = os.path.join(scratch, "lines")
+    _split_lines(spark, small, src)
+    job = os.path.join(scratch, "job")
+    stream = spark.readStream.schema(read_table(spark, small, "text_lines").schema) \
+        .option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(src)
+    word_jobs.run_flagged_word_count(spark, stream, job)
+    preview = word_jobs.read_preview(spark, job)
+    assert preview.groupBy("batch_id", "batch_start").count().agg(F.max("count")).first()[0] <= 20
+    totals = [r.running_total for r in
+              word_jobs.read_running_blacklist_total(spark, job).orderBy("batch_id").collect()]
+    assert len(totals) >= 3 and totals == sorted(totals)
+    want = text.running_blacklist_total(spark, small).agg(F.sum("hits")).first()[0]
+    assert totals[-1] == want > 0

@@ -94,11 +94,11 @@ def test_ingest_survives_failure_between_result_and_ledger(spark, small, scratch
 
 
 def test_previews_and_running_total_are_stored(spark, medium, scratch):
-    small = medium  # the larger table holds blacklisted tokens
+    # sf0.01 is the mediumest table set that holds blacklisted tokens
     src = os.path.join(scratch, "lines")
-    _split_lines(spark, small, src)
+    _split_lines(spark, medium, src)
     job = os.path.join(scratch, "job")
-    stream = spark.readStream.schema(read_table(spark, small, "text_lines").schema) \
+    stream = spark.readStream.schema(read_table(spark, medium, "text_lines").schema) \
         .option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(src)
     word_jobs.run_flagged_word_count(spark, stream, job)
     preview = word_jobs.read_preview(spark, job)
@@ -106,5 +106,5 @@ def test_previews_and_running_total_are_stored(spark, medium, scratch):
     totals = [r.running_total for r in
               word_jobs.read_running_blacklist_total(spark, job).orderBy("batch_id").collect()]
     assert len(totals) >= 3 and totals == sorted(totals)
-    want = text.running_blacklist_total(spark, small).agg(F.sum("hits")).first()[0]
+    want = text.running_blacklist_total(spark, medium).agg(F.sum("hits")).first()[0]
     assert totals[-1] == want > 0

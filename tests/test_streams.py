@@ -94,7 +94,7 @@ def test_ingest_survives_failure_between_result_and_ledger(spark, small, scratch
 
 
 def test_previews_and_running_total_are_stored(spark, medium, scratch):
-    # sf0.01 is the mediumest table set that holds blacklisted tokens
+    # sf0.01 is the smallest table set that holds blacklisted tokens
     src = os.path.join(scratch, "lines")
     _split_lines(spark, medium, src)
     job = os.path.join(scratch, "job")

@@ -89,10 +89,6 @@ def prefix_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
             .drop(blk, "_carry"))
 
 
-def col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
                       value: str, out: str) -> DataFrame:
     """``value`` of the previous row per ``keys`` in ``order`` (null for the first).

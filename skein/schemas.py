@@ -77,6 +77,3 @@ PROGRESS_EVENT = T.StructType([
     T.StructField("logged_at", T.TimestampType(), False),
     T.StructField("payload", T.StringType(), False),
 ])
-
-# The per-run ledger of our own ingest job (same columns as LEDGER).
-INGEST_LEDGER = LEDGER

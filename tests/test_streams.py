@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.operators.offsets import BATCH_CAP
-from skein.plans import sql_text, streams, text
+from skein.plans import ledger, sql_text, streams, text
 from skein.sources.streams import record_stream
 from skein.sources.tables import read_table
 from skein.streaming import ingest, word_jobs
@@ -20,6 +20,11 @@ def test_stream_equals_table(spark, small, name):
         spark_rows(getattr(text, name)(spark, small))
 
 
+def test_ingest_ledger_equals_table_ranges(spark, medium):
+    assert spark_rows(streams.offset_ranges_per_batch(spark, medium)) == \
+        spark_rows(ledger.offset_ranges_per_batch(spark, medium))
+
+
 def _split_lines(spark, root, folder, parts=3):
     """Stage the line table as several files, one per arrival slice, so the
     stream sees several micro-batches; repeated deliveries stay in their slice."""
@@ -66,9 +71,19 @@ def test_ingest_batches_respect_cap_and_order(spark, small, scratch):
     distinct = read_table(spark, small, "topic_records").select("topic", "partition", "offset") \
         .distinct().count()
     assert got.count() == distinct
-    ledger = ingest.read_ledger(spark, scratch)
-    assert ledger.agg(F.sum("n_records")).first()[0] == distinct
+    led = ingest.read_ledger(spark, scratch)
+    assert led.agg(F.sum("n_records")).first()[0] == distinct
     assert BATCH_CAP == 10_000
+    # ranges tile every partition from its log start, with a row for every batch
+    rows = sorted((r.topic, r.partition, r.batch_id, r.from_offset, r.until_offset)
+                  for r in led.collect())
+    last_batch = max(r[2] for r in rows)
+    starts = {(r.topic, r.partition): r.log_start_offset for r in parts.collect()}
+    for key, start in starts.items():
+        mine = [r for r in rows if (r[0], r[1]) == key]
+        assert [r[2] for r in mine] == list(range(last_batch + 1))
+        assert mine[0][3] == start
+        assert all(a[4] == b[3] for a, b in zip(mine, mine[1:]))
 
 
 def test_ingest_survives_failure_between_result_and_ledger(spark, small, scratch):

@@ -123,3 +123,29 @@ def test_previews_and_running_total_are_stored(spark, medium, scratch):
     assert len(totals) >= 3 and totals == sorted(totals)
     want = text.running_blacklist_total(spark, medium).agg(F.sum("hits")).first()[0]
     assert totals[-1] == want > 0
+
+
+def test_custom_statement_runs_on_every_micro_batch(spark, small, scratch):
+    src = os.path.join(scratch, "lines")
+    _split_lines(spark, small, src)
+    stream = spark.readStream.schema(read_table(spark, small, "text_lines").schema) \
+        .option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(src)
+    job = os.path.join(scratch, "job")
+    word_jobs.run_batch_sql(spark, stream, job,
+                            "SELECT count(*) AS tokens, count(DISTINCT line_id) AS lines FROM words")
+    got = word_jobs.read_batch_sql(spark, job)
+    assert got.agg(F.sum("tokens")).first()[0] == text.tokenize_lines(spark, small).count()
+
+
+def test_recorded_events_feed_the_progress_queries(spark, small, scratch):
+    from skein.plans import progress
+    from skein.streaming.lifecycle import LifecycleRecorder
+    with LifecycleRecorder(spark) as rec:
+        word_jobs.run_interval_word_count(spark, streams.table_line_stream(spark, small),
+                                          os.path.join(scratch, "wc"))
+    rec.write(os.path.join(scratch, "progress_events.parquet"))
+    runs = progress.query_run_history(spark, scratch).collect()
+    assert len(runs) == 1 and runs[0].started_at is not None and not runs[0].failed
+    typed = progress.typed_progress(spark, scratch).collect()
+    assert typed and all(r.num_input_rows is not None for r in typed)
+    assert sum(r.num_input_rows for r in typed) == read_table(spark, small, "text_lines").count()

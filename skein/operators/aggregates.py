@@ -21,7 +21,8 @@ def distinct_count(df: DataFrame, by: Sequence[str], value: str, out: str, *,
     partially aggregated before the shuffle.
     """
     by = list(by)
-    approx = df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
+    approx = materialize(
+        df.groupBy(*by).agg(F.approx_count_distinct(value, rsd).alias("_approx")))
     small = approx.filter(F.col("_approx") < F.lit(2 * exact_below)).select(*by)
     exact = (df.filter(F.col(value).isNotNull())
              .join(checked_broadcast(small), by, "left_semi")

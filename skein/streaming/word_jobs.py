@@ -72,10 +72,42 @@ def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                       "interval_word_count", trigger)
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _summed(spark: SparkSession, job_dir: str, keys: list[str]) -> DataFrame:
+    """Partial counts summed per ``keys``: the latest compacted totals plus the
+    partials of later micro-batches."""
+    partials = spark.read.parquet(f"{job_dir}/partials")
+    parts = partials.select(*keys, "total")
+    if _path_exists(spark, f"{job_dir}/totals"):
+        totals = spark.read.parquet(f"{job_dir}/totals")
+        upto = totals.agg(F.max("upto")).first()[0]
+        parts = (totals.filter(F.col("upto") == upto).select(*keys, "total")
+                 .unionByName(partials.filter(F.col("batch_id") > upto).select(*keys, "total")))
+    return parts.groupBy(*keys).agg(F.sum("total").cast("bigint").alias("total"))
+
+
+def compact_counts(spark: SparkSession, job_dir: str, keys: list[str]) -> int:
+    """Fold the partial counts of a word-count job into a new totals version, so
+    that reads stay proportional to the result instead of the stream's history.
+    Returns the last micro-batch folded in."""
+    upto = spark.read.parquet(f"{job_dir}/partials").agg(F.max("batch_id")).first()[0]
+    (_summed(spark, job_dir, keys).write.mode("overwrite")
+     .parquet(f"{job_dir}/totals/upto={upto}"))
+    return upto
+
+
+INTERVAL_KEYS = ["interval_start", "word"]
+FLAGGED_KEYS = ["batch_start", "word", "blackListed"]
+
+
 def read_interval_word_count(spark: SparkSession, job_dir: str) -> DataFrame:
     """The stored per-interval word counts of a word-count job."""
-    return (spark.read.parquet(f"{job_dir}/partials")
-            .groupBy("interval_start", "word").agg(F.sum("total").cast("bigint").alias("total")))
+    return _summed(spark, job_dir, INTERVAL_KEYS)
 
 
 # The statement the SQL word-count job runs on every micro-batch's ``words`` view.
@@ -135,9 +167,7 @@ def read_running_blacklist_total(spark: SparkSession, job_dir: str) -> DataFrame
 
 def read_flagged_word_count(spark: SparkSession, job_dir: str) -> DataFrame:
     """The stored per-batch flagged word counts of a SQL word-count job."""
-    return (spark.read.parquet(f"{job_dir}/partials")
-            .groupBy("batch_start", "word", "blackListed")
-            .agg(F.sum("total").cast("bigint").alias("total")))
+    return _summed(spark, job_dir, FLAGGED_KEYS)
 
 
 def run_batch_sql(spark: SparkSession, lines: DataFrame, job_dir: str, statement: str,

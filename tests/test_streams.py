@@ -149,3 +149,31 @@ def test_recorded_events_feed_the_progress_queries(spark, small, scratch):
     typed = progress.typed_progress(spark, scratch).collect()
     assert typed and all(r.num_input_rows is not None for r in typed)
     assert sum(r.num_input_rows for r in typed) == read_table(spark, small, "text_lines").count()
+
+
+def test_compaction_keeps_counts(spark, small, scratch):
+    src = os.path.join(scratch, "lines")
+    _split_lines(spark, small, src)
+    job = os.path.join(scratch, "job")
+    schema = read_table(spark, small, "text_lines").schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1") \
+            .option("recursiveFileLookup", "true").parquet(src)
+
+    word_jobs.run_interval_word_count(spark, stream(), job, trigger={"availableNow": True})
+    before = spark_rows(word_jobs.read_interval_word_count(spark, job))
+    upto = word_jobs.compact_counts(spark, job, word_jobs.INTERVAL_KEYS)
+    assert upto >= 2
+    assert spark_rows(word_jobs.read_interval_word_count(spark, job)) == before
+    total = sum(r[-1][1] for r in before)
+    lines = read_table(spark, small, "text_lines")
+    last = lines.agg(F.max("received_at")).first()[0]
+    # a late redelivery of known lines adds nothing; new lines add their tokens
+    lines.orderBy(F.desc("received_at")).limit(5).write.parquet(os.path.join(src, "slice=8"))
+    word_jobs.run_interval_word_count(spark, stream(), job)
+    assert word_jobs.read_interval_word_count(spark, job).agg(F.sum("total")).first()[0] == total
+    fresh = spark.createDataFrame([(10 ** 12, "relay", last, last, "x y z")], schema)
+    fresh.write.parquet(os.path.join(src, "slice=9"))
+    word_jobs.run_interval_word_count(spark, stream(), job)
+    assert word_jobs.read_interval_word_count(spark, job).agg(F.sum("total")).first()[0] == total + 3

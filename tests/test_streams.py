@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skein.operators.offsets import BATCH_CAP
@@ -177,3 +178,33 @@ def test_compaction_keeps_counts(spark, small, scratch):
     fresh.write.parquet(os.path.join(src, "slice=9"))
     word_jobs.run_interval_word_count(spark, stream(), job)
     assert word_jobs.read_interval_word_count(spark, job).agg(F.sum("total")).first()[0] == total + 3
+
+
+def test_ordered_ingest_continues_across_micro_batches(spark, small, scratch):
+    """Records staged as three files in offset order, as a broker delivers them:
+    batch numbers and ledger ranges continue from one micro-batch to the next."""
+    records = read_table(spark, small, "topic_records")
+    third = F.floor(F.percent_rank().over(
+        Window.partitionBy("topic", "partition").orderBy("offset")) * 2.999).cast("int")
+    staged = records.withColumn("third", third)
+    src = os.path.join(scratch, "src")
+    for i in range(3):
+        staged.filter(F.col("third") == i).drop("third").coalesce(1).write.parquet(
+            os.path.join(src, f"part={i}"))
+    parts = read_table(spark, small, "topic_partitions")
+    job = os.path.join(scratch, "job")
+    stream = record_stream(spark, src, files_per_batch=1)
+    q = ingest.run_ingest(spark, stream, job, ingest.start_offsets(parts), group_id="g0", cap=40)
+    assert len([p for p in q.recentProgress if p.numInputRows > 0]) == 3
+    got = ingest.read_ingested(spark, job)
+    distinct = records.select("topic", "partition", "offset").distinct().count()
+    assert got.count() == distinct
+    assert got.groupBy("topic", "partition", "batch_id").count().agg(F.max("count")).first()[0] <= 40
+    led = sorted((r.topic, r.partition, r.batch_id, r.from_offset, r.until_offset, r.n_records)
+                 for r in ingest.read_ledger(spark, job).collect())
+    for key, start in {(r.topic, r.partition): r.log_start_offset for r in parts.collect()}.items():
+        mine = [r for r in led if (r[0], r[1]) == key]
+        assert [r[2] for r in mine] == list(range(len(mine)))
+        assert mine[0][3] == start
+        assert all(a[4] == b[3] for a, b in zip(mine, mine[1:]))
+    assert sum(r[5] for r in led) == distinct

@@ -5,9 +5,9 @@ Three scale rules are encoded here once:
 * Copies are collapsed with an aggregate, whose partial (map-side) step merges
   the copies a task sees before anything is shuffled, so even one position
   repeated a billion times costs one row per task.
-* A side is broadcast only after its row count was checked against a bound;
-  above it the join falls back to a shuffle join that adaptive execution can
-  split when a key is skewed.
+* A side is broadcast only after its row count and payload bytes were checked
+  against bounds; above them the join falls back to a shuffle join that
+  adaptive execution can split when a key is skewed.
 * Ordered scans over a skewed group (a hot topic partition, a busy relay) are
   cut into bounded blocks: the scan runs inside each block and a small per-block
   summary carries the state from block to block.
@@ -19,9 +19,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BinaryType, MapType, StringType, StructType,
+                               VariantType)
 
-# Largest row count a side may have to be broadcast to every executor.
+# Largest side, in rows and in payload bytes, that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# Per-row bookkeeping of Spark's binary row format: a null bitset word plus one
+# 8-byte slot per field.
+_ROW_OVERHEAD_BYTES = 8
+_FIELD_SLOT_BYTES = 8
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
@@ -55,14 +63,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes one row of ``df`` occupies in Spark's binary row format: fixed
+    slots plus the actual length of every text, binary and nested value."""
+    fixed = _ROW_OVERHEAD_BYTES
+    variable = []
+    for field in df.schema.fields:
+        col = F.col(f"`{field.name}`")
+        t = field.dataType
+        fixed += _FIELD_SLOT_BYTES
+        if isinstance(t, (StringType, BinaryType)):
+            variable.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif isinstance(t, (ArrayType, MapType, StructType, VariantType)):
+            variable.append(F.coalesce(F.octet_length(F.to_json(col)), F.lit(0)))
+    total = F.lit(fixed).cast("bigint")
+    for v in variable:
+        total = total + v
+    return total
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows and at most
+    ``max_bytes`` bytes of row data, else ``df``.
 
     Only for sides that are small by nature (word lists, per-partition offsets,
-    per-block summaries); the count is one cheap job on that side.
+    per-block summaries).  Rows and bytes are measured, not estimated, in one
+    cheap aggregate job on that side, so a list of few but very long entries is
+    not broadcast either.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def prefix_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,

@@ -1,6 +1,7 @@
 """Plan shape: built-in expressions only, partial aggregation, checked broadcasts,
 top-k cut before the shuffle, filters and projections pushed into the scan."""
 
+from skein.operators.common import checked_broadcast
 from skein.plans import records, text
 
 
@@ -28,3 +29,24 @@ def test_topic_filter_and_columns_reach_the_scan(spark, small):
     assert "EqualTo(topic,chat-lines)" in plan
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary,timestamp" in plan
     assert "headers" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_broadcast_is_bounded_by_rows_and_measured_bytes(spark):
+    # Two rows of (text, bigint): 8 bytes of row header and two 8-byte slots
+    # each, plus the UTF-8 text ("é" is two bytes): 24 + 2 and 24 + 1.
+    side = spark.createDataFrame([("é", 1), ("a", None)], "w string, n bigint")
+    assert checked_broadcast(side) is not side
+    assert checked_broadcast(side, max_bytes=51) is not side
+    assert checked_broadcast(side, max_bytes=50) is side
+    assert checked_broadcast(side, max_rows=1) is side
+
+
+def test_broadcast_check_handles_nulls_nested_values_and_empty_sides(spark):
+    nested = spark.createDataFrame(
+        [(None, None, None), (b"xyz", [1, 2], {"k": "v"})],
+        "b binary, a array<int>, m map<string,string>")
+    assert checked_broadcast(nested) is not nested
+    long_text = spark.createDataFrame([("x" * 10_000,)], "w string")
+    assert checked_broadcast(long_text, max_bytes=10_000) is long_text
+    empty = spark.createDataFrame([], "w string")
+    assert checked_broadcast(empty) is not empty

@@ -82,12 +82,23 @@ def join_offset_ranges(records: DataFrame, ranges: DataFrame, *, lo: str = "from
 
     Each range is spread over the offset blocks it touches, so the join is an
     equi-join on (topic, partition, block) followed by a bound check; a record
-    only meets the few ranges touching its own block.
+    only meets the few ranges touching its own block.  Ranges are first
+    clipped to the offsets their partition actually holds, so a corrupt range
+    (an ``until_offset`` near 2^63, say) spreads over no more blocks than the
+    partition has, instead of over its nominal length.
     """
     blk = "_range_blk"
-    spread = (ranges.filter(F.col(hi) > F.col(lo))
-              .withColumn(blk, F.explode(F.sequence(F.shiftright(F.col(lo), block_bits),
-                                                    F.shiftright(F.col(hi) - 1, block_bits)))))
+    span = records.groupBy(*PARTITION_KEY).agg(
+        F.min("offset").alias("_span_lo"), (F.max("offset") + 1).alias("_span_hi"))
+    clipped = (ranges.join(span, list(PARTITION_KEY))
+               .withColumn("_clip_lo", F.greatest(F.col(lo), F.col("_span_lo")))
+               .withColumn("_clip_hi", F.least(F.col(hi), F.col("_span_hi")))
+               .filter(F.col("_clip_hi") > F.col("_clip_lo")))
+    spread = (clipped
+              .withColumn(blk, F.explode(F.sequence(F.shiftright(F.col("_clip_lo"), block_bits),
+                                                    F.shiftright(F.col("_clip_hi") - 1,
+                                                                 block_bits))))
+              .drop("_span_lo", "_span_hi", "_clip_lo", "_clip_hi"))
     keyed = records.withColumn(blk, F.shiftright(F.col("offset"), block_bits))
     joined = keyed.join(spread, [*PARTITION_KEY, blk])
     return joined.filter((F.col("offset") >= F.col(lo)) & (F.col("offset") < F.col(hi))).drop(blk)

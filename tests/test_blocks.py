@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.aggregates import prefix_max
 from skein.operators.common import prefix_sum, previous_in_order
-from skein.operators.offsets import capped_batches
+from skein.operators.offsets import capped_batches, join_offset_ranges
 from skein.operators.sessions import sessions
 
 positions = st.lists(st.tuples(st.sampled_from([0, 1, 2]), st.integers(0, 300)),
@@ -84,3 +84,26 @@ def test_sessions_equal_brute_force(spark, rows):
             last, n = t, n + 1
         want.append((k, start, last + 300, n))
     assert got == sorted(want)
+
+
+ranges = st.lists(st.tuples(st.sampled_from([0, 1, 3]), st.integers(-50, 350), st.integers(0, 400)),
+                  min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None)
+@given(positions, ranges, st.integers(1, 4))
+def test_range_join_equals_brute_force(spark, pos, rngs, bits):
+    # Besides the drawn ranges, one spans almost all of bigint (as a corrupt
+    # ledger row might) and one lies on a partition that holds no records.
+    rngs = rngs + [(1, -2**62, 2**63 - 1), (3, 0, 2**62)]
+    recs = spark.createDataFrame([("t", p, o) for p, o in pos],
+                                 "topic string, partition int, offset long")
+    rows = spark.createDataFrame([("t", p, lo, lo + n if n < 2**62 else n, i)
+                                  for i, (p, lo, n) in enumerate(rngs)],
+                                 "topic string, partition int, from_offset long, "
+                                 "until_offset long, range_id int")
+    got = sorted((r.range_id, r.partition, r.offset)
+                 for r in join_offset_ranges(recs, rows, block_bits=bits).collect())
+    want = sorted((i, p, o) for i, (rp, lo, n) in enumerate(rngs) for p, o in pos
+                  if p == rp and lo <= o < (lo + n if n < 2**62 else n))
+    assert got == want

@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 
 from skein.catalog import QUERIES
-from skein.session import build_session
+from skein.session import build_session, size_for_input
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -22,12 +22,19 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("out", help="folder to write the result to")
     run.add_argument("--show", type=int, default=0, help="also print this many rows")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    run.add_argument("--cores", type=int, default=None,
+                     help="cores of the cluster, for sizing shuffles to the input "
+                          "(default: the session's default parallelism)")
+    run.add_argument("--no-sizing", action="store_true",
+                     help="keep the session's shuffle and split settings as configured")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(QUERIES):
             print(name)
         return
     spark = build_session(f"skein-{args.query}", master=args.master)
+    if not args.no_sizing:
+        size_for_input(spark, args.root, args.cores)
     result = QUERIES[args.query](spark, args.root)
     result.write.mode("overwrite").parquet(args.out)
     if args.show:

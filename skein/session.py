@@ -53,17 +53,26 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
 # Target bytes per task for file splits and for shuffle partitions.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
+# Widest initial shuffle.  Every map task writes one block per reducer, so
+# past this the map-output tracking and fetch requests cost more than the
+# smaller partitions save; the jobs here narrow records to a few columns and
+# aggregate partially before shuffling, so shuffles are a fraction of the input.
+MAX_SHUFFLE_PARTITIONS = 32_768
+
 
 def sized_conf(input_bytes: int, total_cores: int,
                target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
     """Settings that keep tasks near ``target_bytes`` for an input of ``input_bytes``.
 
-    The initial shuffle width is the input size over the target (at least two
-    waves of the cluster's cores); adaptive execution then coalesces small
+    The initial shuffle width is the input size over the target, at least two
+    waves of the cluster's cores and at most ``MAX_SHUFFLE_PARTITIONS`` (or two
+    waves, if that is more); adaptive execution then coalesces small
     partitions to the advisory size and splits skewed ones above five times it.
-    At 100 TB with 256 MB targets this starts about 400,000 shuffle partitions.
+    At 100 TB with 256 MB targets the input would ask for about 400,000
+    partitions; the cap starts 32,768, which AQE coalesces further.
     """
-    width = max(2 * total_cores, -(-input_bytes // target_bytes))
+    waves = 2 * total_cores
+    width = max(waves, min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // target_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
@@ -71,3 +80,21 @@ def sized_conf(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(5 * target_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, read from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def size_for_input(spark: SparkSession, root: str, total_cores: int | None = None) -> dict[str, str]:
+    """Apply ``sized_conf`` for the tables under ``root`` to the running session
+    (these settings take effect for queries planned afterwards) and return them."""
+    cores = total_cores or spark.sparkContext.defaultParallelism
+    conf = sized_conf(folder_bytes(spark, root), cores)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: adaptive execution for runtime
 # coalescing, broadcast conversion and skew splitting; UTC for display only
-# (all time bucketing is done on epoch microseconds and ignores the zone).
+# (all time bucketing is done on epoch microseconds and ignores the zone);
+# lineage-cut files in the shared folder removed once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

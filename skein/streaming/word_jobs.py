@@ -69,7 +69,7 @@ def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
         counts.unpersist()
 
     run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint",
-                      "interval_word_count", trigger)
+                      "interval_word_count", trigger, no_data_batches=False)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -148,7 +148,7 @@ def run_flagged_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
         counts.unpersist()
 
     run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint",
-                      "sql_flagged_word_count", trigger)
+                      "sql_flagged_word_count", trigger, no_data_batches=False)
 
 
 def read_preview(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def run_batch_sql(spark: SparkSession, lines: DataFrame, job_dir: str, statement
         _write_partial(batch.sparkSession.sql(statement), results, batch_id)
 
     run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint", "batch_sql",
-                      trigger)
+                      trigger, no_data_batches=False)
 
 
 def read_batch_sql(spark: SparkSession, job_dir: str) -> DataFrame:

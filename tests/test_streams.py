@@ -51,6 +51,31 @@ def test_word_count_over_several_micro_batches(spark, small, scratch):
         spark_rows(text.sql_flagged_word_count(spark, small))
 
 
+def test_copies_in_a_later_drain_are_dropped(spark, small, scratch):
+    """Two drains of one job, the second holding copies of lines the first
+    already counted: the copies stay out although the drains run without
+    trailing no-data batches, and the session setting is left as it was."""
+    lines = read_table(spark, small, "text_lines")
+    src, job = os.path.join(scratch, "lines"), os.path.join(scratch, "job")
+    cut = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    first = lines.filter(F.col("line_id") <= cut)
+    latest = first.orderBy(F.desc("received_at"), F.desc("line_id")).limit(5)
+    first.coalesce(1).write.parquet(os.path.join(src, "slice=0"))
+    schema = lines.schema
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+        .parquet(src)
+    before = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    word_jobs.run_flagged_word_count(spark, stream(), job)
+    (lines.filter(F.col("line_id") > cut).unionByName(latest)
+     .coalesce(1).write.parquet(os.path.join(src, "slice=1")))
+    word_jobs.run_flagged_word_count(spark, stream(), job)
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == before
+    batches = spark.read.parquet(os.path.join(job, "partials")).select("batch_id").distinct()
+    assert batches.count() == 2
+    assert spark_rows(word_jobs.read_flagged_word_count(spark, job)) == \
+        spark_rows(text.sql_flagged_word_count(spark, small))
+
+
 def test_topic_ingest_matches_sql(spark, small):
     assert_same(streams.topic_ingest(spark, small), small, sql_text("topic_ingest"))
 

@@ -82,6 +82,7 @@ OUTBOX_AND_PROGRESS_QUERIES: dict[str, Query] = {
     "encode_outbox_records": outbox.encode_outbox_records,
     "keyed_publish": outbox.keyed_publish,
     "record_round_trip": outbox.record_round_trip,
+    "load_test_messages": outbox.load_test_messages,
     "progress_table": progress.progress_table,
     "batch_input_rows": progress.batch_input_rows,
     "query_run_history": progress.query_run_history,

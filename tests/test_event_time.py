@@ -43,3 +43,30 @@ def test_generated_messages_are_reproducible(spark):
     assert [k for _, k, _ in first] == list(range(1000))
     assert len({b for _, _, b in first}) == 1000
     assert all(len(b) == 36 and b.count("-") == 4 for _, _, b in first)
+
+
+def test_messages_per_topic_cover_every_key_once(spark):
+    import datetime as dt
+    import re
+    from pyspark.sql import functions as F
+    from skein.operators.publish import GENERATE_SLICE_KEYS, generate_messages_per_topic
+    at = dt.datetime(2026, 3, 1, 12, 0)
+    hot = 2 * GENERATE_SLICE_KEYS + 7
+    counts = spark.createDataFrame(
+        [("hot", hot, at), ("cold", 3, at), ("empty", 0, at), (None, 2, at), ("one", 1, None)],
+        "topic string, count bigint, created_at timestamp")
+    msgs = generate_messages_per_topic(counts, seed=3, n_tasks=4)
+    per_task = [n for n in msgs.withColumn("p", F.spark_partition_id()).groupBy("p").count()
+                .select("count").toPandas()["count"]]
+    assert len(per_task) > 1 and max(per_task) < hot
+    rows = msgs.select("msg_id", "topic", "key", "body").toPandas()
+    assert len(rows) == hot + 3 + 2 + 1
+    assert sorted(rows["msg_id"]) == list(range(len(rows)))
+    for topic, n in [("hot", hot), ("cold", 3), ("one", 1)]:
+        assert sorted(rows[rows["topic"] == topic]["key"]) == list(range(n))
+    assert sorted(rows[rows["topic"].isna()]["key"]) == [0, 1]
+    uuid4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert rows["body"].map(lambda b: bool(uuid4.match(b))).all()
+    assert rows["body"].nunique() == len(rows)
+    again = generate_messages_per_topic(counts, seed=3, n_tasks=2).select("msg_id", "body").toPandas()
+    assert dict(zip(again["msg_id"], again["body"])) == dict(zip(rows["msg_id"], rows["body"]))

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from skein.llm.words import byte_slices, column, find_words, gram_hashes
 from skein.operators.common import checked_broadcast, materialize
 
-_LEAF = "prefix long, doc long, start int, n int"
+# ``place`` holds the start and, above 32 bits, the number of windows (0 for a leaf).  What
+# changes from row to row stands together, which halves the shuffle after compression.
+_LEAF = "doc long, prefix long, place long"
 _SLICE_BYTES = 16 << 20
 
 
@@ -38,9 +40,9 @@ def _runs(positions: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _leaf_batch(prefix, doc, start, n) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(prefix.astype(np.int64)), pa.array(doc.astype(np.int64)),
-                            pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))],
-                           names=["prefix", "doc", "start", "n"])
+    place = start.astype(np.int64) | n.astype(np.int64) << 32
+    return pa.record_batch([pa.array(doc.astype(np.int64)), pa.array(prefix.astype(np.int64)),
+                            pa.array(place)], names=["doc", "prefix", "place"])
 
 
 def _suffixes(id_col: str, text_col: str, min_words: int):
@@ -67,8 +69,7 @@ def _suffixes(id_col: str, text_col: str, min_words: int):
                 repeat = np.zeros(len(key), bool)
                 repeat[order] = doc[order] > np.repeat(least, np.diff(np.r_[node, len(key)]))
                 kept = ~repeat
-                yield _leaf_batch(key[kept].view(np.int64), doc[kept], at[kept],
-                                  np.zeros(kept.sum(), np.int32))
+                yield _leaf_batch(key[kept].view(np.int64), doc[kept], at[kept], np.zeros(kept.sum()))
                 first, n = _runs(at[repeat], doc[repeat])
                 span_doc, span_at = doc[repeat][first], at[repeat][first]
                 route = (span_doc * 0x9E3779B1 + span_at).astype(np.int64)
@@ -81,7 +82,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     document; spans known already pass through."""
     last_key, last_doc = None, None
     for batch in batches:
-        key, doc, start, n = (c.to_numpy() for c in batch.columns)
+        doc, key, place = (c.to_numpy() for c in batch.columns)
+        start, n = place.astype(np.int32), (place >> 32).astype(np.int32)
         leaf = n == 0
         known = ~leaf
         out_doc, out_start, out_n = [doc[known]], [start[known]], [n[known]]

@@ -67,11 +67,12 @@ def _prefixes(k: int, percent: int, common):
         for batch in batches:
             ids, texts = column(batch, "doc"), column(batch, "text")
             for a, b in byte_slices(texts):
-                sizes, digests, prefixes = [], [], []
+                sizes, digests, signs, prefixes = [], [], [], []
                 for s in shingle_sets(texts.slice(a, b - a), k):
                     n = len(s)
                     sizes.append(n)
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+                    signs.append(np.bitwise_xor.reduce(np.uint64(1) << (s >> np.uint64(58))))
                     if 100 * n < percent * (n + 1):
                         prefixes.append([])
                         continue
@@ -83,8 +84,9 @@ def _prefixes(k: int, percent: int, common):
                     prefixes.append(s[np.lexsort((s, rank))[:length]].view(np.int64))
                 yield pa.record_batch(
                     [ids.slice(a, b - a), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    names=["doc", "n", "digest", "prefix"])
+                     pa.array(digests, pa.binary()), pa.array(np.array(signs, np.uint64).view(np.int64)),
+                     pa.array(prefixes, pa.list_(pa.int64()))],
+                    names=["doc", "n", "digest", "sign", "prefix"])
     return run
 
 
@@ -102,11 +104,23 @@ def _verify(k: int, percent: int):
     return run
 
 
-def _fits(percent: int, shared: Column) -> Column:
-    """Whether sets of ``na`` and ``nb`` shingles that share ``shared`` prefix shingles, the
-    last at ``ia`` and ``ib``, can still be similar enough."""
-    most = shared + F.least(F.expr("na - ia - 1"), F.expr("nb - ib - 1"))
-    return (shared >= SHARED) & (100 * most + percent * most >= percent * F.expr("na + nb"))
+def _needed(percent: int) -> Column:
+    """Shingles that sets of ``na`` and ``nb`` must share."""
+    return F.expr(f"({percent} * (na + nb) + {99 + percent}) div {100 + percent}")
+
+
+def _near(percent: int) -> Column:
+    """Whether one shared shingle, at ``ia`` and ``ib``, can count for a similar pair.
+
+    The first shared shingles of a similar pair stand early in both sets.  A set's sign has a
+    bit per range of shingles that flips with each one, so two signs differ in no more bits
+    than their sets in shingles.
+    """
+    slack = F.col("na") + F.col("nb") - 2 * _needed(percent)
+    return ((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+            & (F.col("ia") < F.col("na") - _needed(percent) + SHARED)
+            & (F.col("ib") < F.col("nb") - _needed(percent) + SHARED)
+            & F.coalesce(F.bit_count(F.col("signa").bitwiseXOR(F.col("signb"))) <= slack, F.lit(True)))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -135,21 +149,23 @@ def ngram_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = df.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     session = df.sparkSession
-    common = session.sparkContext.broadcast(_rank_common(docs.select("text"), words))
-    sets = materialize(docs.mapInArrow(_prefixes(words, percent, common),
-                                       "doc long, n long, digest binary, prefix array<long>"))
-    classes = sets.where("n > 0").groupBy("n", "digest", "prefix").agg(
+    ranks = session.sparkContext.broadcast(_rank_common(docs.select("text"), words))
+    sets = materialize(docs.mapInArrow(_prefixes(words, percent, ranks),
+                                       "doc long, n long, digest binary, sign long, prefix array<long>"))
+    classes = sets.where("n > 0").groupBy("n", "digest", "sign", "prefix").agg(
         F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"))
     classes = materialize(classes.withColumn("prefix_id", F.xxhash64("prefix")))
 
     joinable = classes.where("doc IS NOT NULL AND size(prefix) > 0")
-    groups = joinable.groupBy("n", "prefix_id", "prefix").agg(F.min("doc").alias("g"))
-    shingles = materialize(groups.select("g", "n", F.posexplode("prefix").alias("i", "shingle")))
+    groups = joinable.groupBy("n", "prefix_id", "prefix").agg(
+        F.min("doc").alias("g"), F.when(F.count("sign") == 1, F.min("sign")).alias("sign"))
     members = materialize(joinable.join(groups.select("n", "prefix_id", "prefix", "g"),
                                         ["n", "prefix_id", "prefix"]).select("g", "doc"))
+    shingles = groups.select("g", "n", "sign", F.posexplode("prefix").alias("i", "shingle"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
+    shingles = materialize(shingles.join(common, "shingle"))
 
-    bucket = F.floor(F.log(F.col("n")) / -np.log(percent / 100))
-    keyed = shingles.withColumn("bucket", bucket)
+    keyed = shingles.withColumn("bucket", F.floor(F.log("n") / -np.log(percent / 100)))
     least = (keyed.groupBy("shingle", "bucket").agg(F.min("g").alias("least"), F.count("g").alias("c"))
              .where("c > 1").drop("c"))
     hubs = (keyed.join(least, ["shingle", "bucket"]).where("g != least")
@@ -162,18 +178,14 @@ def ngram_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels = members.join(linked.groupBy(F.col("b").alias("doc")).agg(F.min("a").alias("hub")),
                           "doc", "left").select("g", "doc", F.coalesce("hub", "doc").alias("label"))
     labels = materialize(labels)
-    spread = labels.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                     F.count(F.lit(1)).alias("size"))
+    spread = labels.groupBy("g").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     known = materialize(shingles.join(spread, "g"))
-    x, y = (known.select("shingle", *(F.col(c).alias(c + s) for c in ("g", "n", "i", "low", "high")))
-            for s in "ab")
-    near = ((F.col("ga") < F.col("gb"))
-            & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-            & ~((F.col("lowa") == F.col("highb")) & (F.col("higha") == F.col("lowb"))))
-    pairs = (x.join(y, (x["shingle"] == y["shingle"]) & near)
-             .groupBy("ga", "gb", "na", "nb")
-             .agg(F.count(F.lit(1)).alias("c"), F.max("ia").alias("ia"), F.max("ib").alias("ib"))
-             .where(_fits(percent, F.col("c"))).select("ga", "gb"))
+    x, y = (known.select("shingle", *(F.col(c).alias(c + s)
+                                      for c in ("g", "n", "i", "sign", "low", "high"))) for s in "ab")
+    apart = ~((F.col("lowa") == F.col("highb")) & (F.col("higha") == F.col("lowb")))
+    pairs = (x.join(y, (x["shingle"] == y["shingle"]) & (F.col("ga") < F.col("gb")) & apart & _near(percent))
+             .groupBy("ga", "gb").agg(F.count(F.lit(1)).alias("c")).where(f"c >= {SHARED}")
+             .select("ga", "gb"))
     within = spread.where("low != high").select(F.col("g").alias("ga"), F.col("g").alias("gb"))
     left, right = (labels.select(*(F.col(c).alias(c + s) for c in ("g", "doc", "label")))
                    for s in "ab")

@@ -56,12 +56,17 @@ def _suffixes(id_col: str, text_col: str, min_words: int):
                 counts = np.diff(w.first)
                 row = np.repeat(np.arange(b - a), counts)
                 at = np.arange(len(row)) - w.first[row]
-                whole = at + min_words <= counts[row]
-                whole = np.flatnonzero(whole)
+                whole = np.flatnonzero(at + min_words <= counts[row])
+                copy = column(batch, "copy").slice(a, b - a).to_numpy(zero_copy_only=False)
+                doc = ids.slice(a, b - a).to_numpy(zero_copy_only=False)
+                again = np.flatnonzero(copy & (counts >= min_words))
+                yield _leaf_batch(doc[again], doc[again], np.zeros(len(again)),
+                                  counts[again] - min_words + 1)
+                whole = whole[~copy[row[whole]]]
                 if not len(whole):
                     continue
                 key = gram_hashes(w.hashes, min_words)[whole]
-                doc = ids.slice(a, b - a).to_numpy(zero_copy_only=False)[row[whole]]
+                doc = doc[row[whole]]
                 at = at[whole]
                 order = np.argsort(key, kind="stable")
                 node = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
@@ -139,6 +144,13 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     docs = df.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"),
                                                       F.col(text_col).alias("text"))
+    # A text that a smaller document holds whole repeats throughout and needs no leaves.
+    digests = docs.select("doc", F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = materialize(digests.join(first.where("n > 1"), "digest").where("doc > first")
+                         .select("doc").distinct())
+    docs = (docs.join(checked_broadcast(copies.withColumn("copy", F.lit(True))), "doc", "left")
+            .withColumn("copy", F.coalesce("copy", F.lit(False))))
     leaves = docs.mapInArrow(_suffixes("doc", "text", min_words), _LEAF)
     windows = (leaves.repartition("prefix").sortWithinPartitions("prefix", "doc")
                .mapInArrow(_repeats, "doc long, start int, n int"))

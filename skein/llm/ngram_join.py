@@ -55,8 +55,8 @@ def _rank_common(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles of the whole collection, sorted by value, and their ranks."""
     counts = (texts.mapInArrow(_common_shingles(k), "shingle long, n long")
               .groupBy("shingle").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "shingle").limit(RANKED).toPandas())
-    values = counts["shingle"].to_numpy(np.int64).view(np.uint64)
+              .orderBy(F.desc("n"), "shingle").limit(RANKED).toArrow())
+    values = counts["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(values)
     return values[order], (len(values) - np.arange(len(values)))[order]
 

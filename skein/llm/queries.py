@@ -101,7 +101,7 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half comes from the next one,
     with how alike the document is to that copy and to the next document."""
     documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(add_fingerprints(documents), "doc_id", ["text", "fingerprint"])
+    pairs = with_next(add_fingerprints(documents), "doc_id", ["text", "fingerprint"], ids=documents)
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))

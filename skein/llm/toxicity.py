@@ -21,8 +21,8 @@ from skein.llm.words import byte_slices, column
 from skein.operators.common import materialize
 
 # Labelled documents that a model is fitted on, and words that it may weigh.
-MAX_LABELLED = 30_000
-MAX_WORDS = 5_000
+MAX_LABELLED = 20_000
+MAX_WORDS = 2_000
 # A word needs this many documents of either kind before it may have a weight.
 LEAST_DOCUMENTS = 4
 _WORD = re.compile(r"\w+")
@@ -115,15 +115,16 @@ def fit_severity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
             .where(F.col("t") + F.col("c") >= LEAST_DOCUMENTS)
             .select("word", (lift / doubt).alias("z")).where("abs(z) > 2.5")
             .orderBy(F.desc(F.abs("z")), "word").limit(MAX_WORDS))
-    vocabulary = told.toPandas()
+    vocabulary = told.toArrow().to_pandas()
     if not len(vocabulary):
         return SeverityModel({}, [float("inf")])
     index = {w: i for i, w in enumerate(vocabulary["word"])}
-    cells = words.join(F.broadcast(told), "word").select("row", "word", "n").toPandas()
-    order = texts.select(F.col("_id").cast("long").alias("row"), "toxic").distinct().toPandas()
+    numbered = df.sparkSession.createDataFrame(list(index.items()), "word string, i int")
+    cells = words.join(F.broadcast(numbered), "word").select("row", "i", "n").toArrow().to_pandas()
+    order = texts.select(F.col("_id").cast("long").alias("row"), "toxic").distinct().toArrow().to_pandas()
     place = {r: i for i, r in enumerate(order["row"])}
     rows = cells["row"].map(place).to_numpy(np.int64)
-    columns = cells["word"].map(index).to_numpy(np.int64)
+    columns = cells["i"].to_numpy(np.int64)
     counts = cells["n"].to_numpy(float)
     hostile = vocabulary["z"].to_numpy() > 0
     amount = np.bincount(rows, counts * hostile[columns], len(order))

@@ -92,7 +92,7 @@ def nearest_leaves(trees: list[Tree], query: np.ndarray, count: int) -> list[tup
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 0))
+    return flat.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 1))
 
 
 def _route(forest):
@@ -184,10 +184,10 @@ def nearest_vectors(df: DataFrame, queries: Column, id_col: str = "vec_id",
     n, n_asked = entries.count(), asked.count()
     share = min(1.0, SAMPLE / max(n, 1))
     picked = (entries.where(F.expr(f"pmod(xxhash64(vector), 1000000) < {1e6 * share}"))
-              .select("vector").limit(2 * SAMPLE).toPandas()["vector"])
+              .select("vector").limit(2 * SAMPLE).toArrow()["vector"])
     if not len(picked):
-        picked = entries.select("vector").limit(SAMPLE).toPandas()["vector"]
-    sample = np.array(picked.tolist(), np.float64).reshape(len(picked), -1)
+        picked = entries.select("vector").limit(SAMPLE).toArrow()["vector"]
+    sample = _matrix(picked.combine_chunks())
     leaves = max(LEAVES, -(-n // LEAF_ROWS))
     forest = df.sparkSession.sparkContext.broadcast({
         "trees": [Tree(sample, leaves, np.random.default_rng(t)) for t in range(trees if len(sample) else 0)],

@@ -21,7 +21,7 @@ from skein.sources.tables import read_table
 
 
 # Expected severity from which a document counts as toxic.
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.25
 # Longest text, in tokens, that fits a training window.
 TOKEN_LIMIT = 1024
 # How far the mix keeps each dimension's present shares of tokens: 1 keeps them, 0 evens out.

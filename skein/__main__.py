@@ -27,6 +27,10 @@ def main(argv: list[str] | None = None) -> None:
                           "(default: the session's default parallelism)")
     run.add_argument("--no-sizing", action="store_true",
                      help="keep the session's shuffle and split settings as configured")
+    run.add_argument("--job-dir", default=None,
+                     help="streaming queries: go on from this job folder, or start it")
+    run.add_argument("--files-per-batch", type=int, default=None,
+                     help="streaming queries: most files that one micro-batch reads")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(QUERIES):
@@ -35,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"skein-{args.query}", master=args.master)
     if not args.no_sizing:
         size_for_input(spark, args.root, args.cores)
-    result = QUERIES[args.query](spark, args.root)
+    streaming = {k: v for k, v in (("job_dir", args.job_dir), ("files_per_batch", args.files_per_batch)) if v}
+    result = QUERIES[args.query](spark, args.root, **streaming)
     result.write.mode("overwrite").parquet(args.out)
     if args.show:
         spark.read.parquet(args.out).show(args.show, truncate=False)

@@ -19,7 +19,8 @@ def encode_messages(outbox: DataFrame) -> DataFrame:
 def key_partition(key: Column, fallback: Column, n_partitions: int) -> Column:
     """Partition of a keyed record: equal keys always share one; a record with
     no key is spread by ``fallback``."""
-    return F.pmod(F.coalesce(F.hash(key), F.hash(fallback)), F.lit(n_partitions)).cast("int")
+    return F.pmod(F.when(key.isNull(), F.hash(fallback)).otherwise(F.hash(key)),
+                  F.lit(n_partitions)).cast("int")
 
 
 # Width of the time blocks used to number a partition's new records in order.

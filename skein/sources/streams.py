@@ -8,11 +8,13 @@ driver and cannot replay after a failure.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skein import schemas
+from skein.sources.tables import table_path
 
 
 def _file_stream(spark: SparkSession, path: str, schema, glob: str | None,
@@ -25,6 +27,29 @@ def _file_stream(spark: SparkSession, path: str, schema, glob: str | None,
     return reader.parquet(path)
 
 
+def _stored_table(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a stored table, be it one file or a folder of them."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(root, name), None
+    return root, f"{name}.parquet"
+
+
+def line_table_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table ``text_lines`` under ``root`` as a stream of its files."""
+    path, glob = _stored_table(spark, root, "text_lines")
+    return line_stream(spark, path, glob=glob, files_per_batch=files_per_batch)
+
+
+def record_table_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """The table ``topic_records`` under ``root`` as a stream of its files."""
+    path, glob = _stored_table(spark, root, "topic_records")
+    return record_stream(spark, path, topics=topics, glob=glob, files_per_batch=files_per_batch)
+
+
 def line_stream(spark: SparkSession, path: str, *, glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """Text lines (``schemas.TEXT_LINE``) arriving as Parquet files under ``path``."""
@@ -41,23 +66,32 @@ def record_stream(spark: SparkSession, path: str, *, topics: Iterable[str] | Non
     return df
 
 
-def kafka_options(bootstrap_servers: str, topics: Iterable[str], *,
-                  starting_offsets: str = "earliest",
+def starting_offsets(starts: DataFrame) -> tuple[str, str]:
+    """``assign`` and ``startingOffsets`` of a Kafka source, as JSON, from one row per partition
+    to read (topic, partition, start_offset)."""
+    offsets: dict[str, dict[str, int]] = {}
+    for row in starts.select("topic", "partition", "start_offset").orderBy("topic", "partition").collect():
+        offsets.setdefault(row.topic, {})[str(row.partition)] = row.start_offset
+    return json.dumps({t: [int(p) for p in ps] for t, ps in offsets.items()}), json.dumps(offsets)
+
+
+def kafka_options(bootstrap_servers: str, topics: Iterable[str] = (), *,
+                  starts: DataFrame | None = None, starting: str = "earliest",
                   max_records_per_partition: int | None = None,
                   n_partitions: int | None = None) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` matching the consumer job.
 
-    The broker-side group commit of a DStream consumer has no counterpart:
-    progress lives in the query checkpoint and in the offset ledger.  Kafka's
-    ``maxOffsetsPerTrigger`` is a total over all partitions, so a per-partition
-    cap is approximated by cap x partitions.
+    With ``starts`` (see ``starting_offsets``) exactly those partitions are read from their
+    offsets; otherwise all partitions of ``topics``, new ones included.  Records that the
+    broker dropped before they were read stop the query.  Kafka's ``maxOffsetsPerTrigger`` is
+    a total over all partitions, so a per-partition cap is approximated by cap x partitions.
     """
-    opts = {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
-    }
+    opts = {"kafka.bootstrap.servers": bootstrap_servers, "failOnDataLoss": "true",
+            "includeHeaders": "true"}
+    if starts is None:
+        opts |= {"subscribe": ",".join(topics), "startingOffsets": starting}
+    else:
+        opts["assign"], opts["startingOffsets"] = starting_offsets(starts)
     if max_records_per_partition and n_partitions:
         opts["maxOffsetsPerTrigger"] = str(max_records_per_partition * n_partitions)
     return opts
@@ -67,7 +101,7 @@ def kafka_record_stream(spark: SparkSession, options: dict[str, str]) -> DataFra
     """Records from Kafka in ``schemas.RECORD`` column order (needs the Kafka connector)."""
     df = spark.readStream.format("kafka").options(**options).load()
     return df.select("topic", "partition", "offset", "key", "value", "timestamp",
-                     "timestampType")
+                     "timestampType", "headers")
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:

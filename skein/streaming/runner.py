@@ -2,48 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger("skein.streaming")
-
 DRAIN = {"availableNow": True}
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def run_foreach_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
-                      name: str, trigger: dict | None = None, wait: bool = True,
-                      no_data_batches: bool = True):
-    """Start ``stream.writeStream.foreachBatch(fn)`` with a checkpoint.
+                      name: str, trigger: dict | None = None, wait: bool = True):
+    """Start ``stream.writeStream.foreachBatch(fn)`` with a checkpoint and return the query.
 
     With the default drain trigger the call returns when all available input
     has been processed; a failure inside ``fn`` is raised to the caller, and a
-    restart from the same checkpoint re-runs the failed batch.
-
-    After a batch that moves the watermark, Spark runs an extra batch without
-    new input so stateful operators can evict state and emit closed windows.
-    A job whose only state is watermarked deduplication emits nothing in that
-    batch, so it may pass ``no_data_batches=False``: while the call waits, the
-    stream runs without it, saving a full pass of ``fn`` per drain (the state
-    is evicted by the next batch with input instead).
+    restart from the same checkpoint re-runs the failed batch.  Pass ``wait=False``
+    with a continuous trigger to get the running query, and ``stop()`` it when done.
     """
-    conf = stream.sparkSession.conf
-    before = conf.get(NO_DATA_BATCHES, None)
-    scoped = wait and not no_data_batches
-    if scoped:
-        conf.set(NO_DATA_BATCHES, "false")
-    try:
-        query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-                 .foreachBatch(fn).trigger(**(trigger or DRAIN)).start())
-        if wait:
-            query.awaitTermination()
-    finally:
-        if scoped:
-            if before is None:
-                conf.unset(NO_DATA_BATCHES)
-            else:
-                conf.set(NO_DATA_BATCHES, before)
+    query = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+             .foreachBatch(fn).trigger(**(trigger or DRAIN)).start())
+    if wait:
+        query.awaitTermination()
     return query

@@ -7,32 +7,53 @@ result is the sum of the partials.  Rewriting a partition is idempotent, so a
 micro-batch re-run after a failure never counts twice, and the partials table
 plus the checkpoint are all the state a restart needs.
 
-Repeated deliveries of a line are dropped by ``line_id`` with a watermark on
-the arrival time, which bounds the state kept for that purpose.
+A line delivered again counts once.  Copies share their arrival time, so the ids of counted
+lines are stored by arrival hour, and a micro-batch only looks at the hours it holds.  Lines
+may arrive in any order and at any delay.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.text import WORD_LIST_3_5, in_word_list, tokens
-from skein.functions.timebuckets import epoch_floor
+from skein.functions.timebuckets import bucket_index, epoch_floor
+from skein.operators.common import prefix_sum
 from skein.operators.words import explode_tokens, top_words
 from skein.streaming.runner import DRAIN, run_foreach_batch
 
 log = logging.getLogger("skein.streaming.words")
 
-# Repeated deliveries of a line are recognised within this much arrival time.
-DEDUP_WATERMARK = "1 hour"
+_SEEN = "line_id long, batch_id long, hour long"
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a line within the watermark."""
-    return lines.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(
-        ["line_id"])
+@contextmanager
+def new_lines(batch: DataFrame, job_dir: str, batch_id: int) -> Iterator[DataFrame]:
+    """The lines of a micro-batch that no earlier one counted, each once; null ids are all new.
+
+    Their ids are stored when the block ends without an error.  A re-run micro-batch ignores
+    what it stored itself, so it finds the same lines.
+    """
+    spark, path = batch.sparkSession, f"{job_dir}/seen"
+    hour = F.floor(F.unix_seconds("received_at") / 3600).cast("long")
+    lines = batch.dropDuplicates(["line_id", "received_at"]).withColumn("hour", hour)
+    if _path_exists(spark, path):
+        hours = [r.hour for r in lines.select("hour").distinct().collect()]
+        seen = spark.read.schema(_SEEN).parquet(path).filter(
+            (F.col("batch_id") < batch_id) & F.col("hour").isin(hours))
+        lines = lines.join(seen.select("line_id", "hour"), ["line_id", "hour"], "left_anti")
+    lines = lines.persist()
+    try:
+        yield lines.drop("hour")
+        (lines.select("line_id", "hour").write.mode("overwrite").partitionBy("hour")
+         .parquet(f"{path}/batch_id={batch_id}"))
+    finally:
+        lines.unpersist()
 
 
 def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
@@ -53,23 +74,24 @@ def _preview(df: DataFrame, by: str, n: int, label: str, path: str, batch_id: in
 
 def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                             interval_seconds: int = 30, preview_rows: int = 10,
-                            trigger: dict | None = None) -> None:
+                            trigger: dict | None = None, wait: bool = True):
     """Count each word per ``interval_seconds`` arrival interval into
-    ``job_dir/partials`` and log up to ``preview_rows`` counts per interval."""
+    ``job_dir/partials`` and log up to ``preview_rows`` counts per interval.
+    Returns the streaming query, still running if ``wait`` is off."""
     partials, preview = f"{job_dir}/partials", f"{job_dir}/preview"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        src = batch.select(epoch_floor("received_at", interval_seconds).alias("interval_start"),
-                           "line")
-        counts = (explode_tokens(src, keep=("interval_start",), with_pos=False)
-                  .groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("total")))
-        counts = counts.persist()
-        _write_partial(counts, partials, batch_id)
-        _preview(counts, "interval_start", preview_rows, "word-count", preview, batch_id)
-        counts.unpersist()
+        with new_lines(batch, job_dir, batch_id) as fresh:
+            src = fresh.select(epoch_floor("received_at", interval_seconds).alias("interval_start"),
+                               "line")
+            _write_partial(explode_tokens(src, keep=("interval_start",), with_pos=False)
+                           .groupBy("interval_start", "word").agg(F.count(F.lit(1)).alias("total")),
+                           partials, batch_id)
+            counts = batch.sparkSession.read.parquet(f"{partials}/batch_id={batch_id}")
+            _preview(counts, "interval_start", preview_rows, "word-count", preview, batch_id)
 
-    run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint",
-                      "interval_word_count", trigger, no_data_batches=False)
+    return run_foreach_batch(lines, per_batch, f"{job_dir}/checkpoint", "interval_word_count",
+                             trigger, wait)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -126,29 +148,25 @@ def words_view(batch: DataFrame, batch_seconds: int, watch: tuple[str, ...]) ->
 
 def run_flagged_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                            batch_seconds: int = 10, watch: tuple[str, ...] = WORD_LIST_3_5,
-                           preview_rows: int = 20, trigger: dict | None = None) -> None:
+                           preview_rows: int = 20, trigger: dict | None = None, wait: bool = True):
     """The SQL word-count job: expose each micro-batch as the view ``words``, run
-    ``FLAGGED_COUNT_SQL`` on it, store the counts, and report the running
-    blacklist total (stored per micro-batch in ``job_dir/hits``)."""
+    ``FLAGGED_COUNT_SQL`` on it, store the counts, and store the blacklist hits of each
+    ``batch_seconds`` span in ``job_dir/hits``.  Returns the streaming query."""
     partials, hits, preview = f"{job_dir}/partials", f"{job_dir}/hits", f"{job_dir}/preview"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        words_view(batch, batch_seconds, watch).createOrReplaceTempView("words")
-        counts = session.sql(FLAGGED_COUNT_SQL).persist()
-        _write_partial(counts, partials, batch_id)
-        _write_partial(counts.groupBy().agg(
-            F.coalesce(F.sum(F.when(F.col("blackListed"), F.col("total"))), F.lit(0))
-            .cast("bigint").alias("hits")), hits, batch_id)
-        _preview(counts, "batch_start", preview_rows, "flagged", preview, batch_id)
-        if log.isEnabledFor(logging.INFO):
-            total = session.read.parquet(hits).filter(F.col("batch_id") <= batch_id) \
-                .agg(F.sum("hits")).first()[0]
-            log.info("running blacklist total after batch %d: %s", batch_id, total)
-        counts.unpersist()
-
-    run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint",
-                      "sql_flagged_word_count", trigger, no_data_batches=False)
+        with new_lines(batch, job_dir, batch_id) as fresh:
+            words_view(fresh, batch_seconds, watch).createOrReplaceTempView("words")
+            _write_partial(session.sql(FLAGGED_COUNT_SQL), partials, batch_id)
+            counts = session.read.parquet(f"{partials}/batch_id={batch_id}")
+            _write_partial(counts.groupBy("batch_start").agg(
+                F.coalesce(F.sum(F.when(F.col("blackListed"), F.col("total"))), F.lit(0))
+                .cast("bigint").alias("hits")), hits, batch_id)
+            _preview(counts, "batch_start", preview_rows, "flagged", preview, batch_id)
+
+    return run_foreach_batch(lines, per_batch, f"{job_dir}/checkpoint", "sql_flagged_word_count",
+                             trigger, wait)
 
 
 def read_preview(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -156,13 +174,15 @@ def read_preview(spark: SparkSession, job_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job_dir}/preview")
 
 
-def read_running_blacklist_total(spark: SparkSession, job_dir: str) -> DataFrame:
-    """Blacklist hits of every micro-batch of a SQL word-count job and the
-    running total after it."""
-    from pyspark.sql import Window
-    hits = spark.read.parquet(f"{job_dir}/hits")
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return hits.select("batch_id", "hits", F.sum("hits").over(upto).alias("running_total"))
+def read_running_blacklist_total(spark: SparkSession, job_dir: str,
+                                 batch_seconds: int = 10) -> DataFrame:
+    """Blacklist hits of every ``batch_seconds`` span of a SQL word-count job, and the running
+    total after it."""
+    hits = (spark.read.parquet(f"{job_dir}/hits").groupBy("batch_start")
+            .agg(F.sum("hits").alias("hits"))
+            .withColumn("_b", bucket_index("batch_start", batch_seconds)))
+    return prefix_sum(hits, [], "_b", "hits", "running_total").select(
+        "batch_start", "hits", "running_total")
 
 
 def read_flagged_word_count(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -172,18 +192,18 @@ def read_flagged_word_count(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def run_batch_sql(spark: SparkSession, lines: DataFrame, job_dir: str, statement: str,
                   batch_seconds: int = 10, watch: tuple[str, ...] = WORD_LIST_3_5,
-                  trigger: dict | None = None) -> None:
+                  trigger: dict | None = None, wait: bool = True):
     """Run a user statement over every micro-batch's ``words`` view
     (batch_start, line_id, pos, word, blackListed) and store each result in
     its own partition of ``job_dir/results``."""
     results = f"{job_dir}/results"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        words_view(batch, batch_seconds, watch).createOrReplaceTempView("words")
-        _write_partial(batch.sparkSession.sql(statement), results, batch_id)
+        with new_lines(batch, job_dir, batch_id) as fresh:
+            words_view(fresh, batch_seconds, watch).createOrReplaceTempView("words")
+            _write_partial(batch.sparkSession.sql(statement), results, batch_id)
 
-    run_foreach_batch(unique_lines(lines), per_batch, f"{job_dir}/checkpoint", "batch_sql",
-                      trigger, no_data_batches=False)
+    return run_foreach_batch(lines, per_batch, f"{job_dir}/checkpoint", "batch_sql", trigger, wait)
 
 
 def read_batch_sql(spark: SparkSession, job_dir: str) -> DataFrame:

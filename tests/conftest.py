@@ -14,6 +14,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "4g")
+               .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(__file__)))
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

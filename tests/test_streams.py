@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from skein.operators.offsets import BATCH_CAP
 from skein.plans import ledger, sql_text, streams, text
-from skein.sources.streams import record_stream
+from skein.operators.publish import key_partition
+from skein.sources.streams import (kafka_options, line_table_stream, record_stream,
+                                   record_table_stream)
 from skein.sources.tables import read_table
 from skein.streaming import ingest, word_jobs
 from tests.oracle import assert_same, spark_rows
@@ -53,8 +55,7 @@ def test_word_count_over_several_micro_batches(spark, small, scratch):
 
 def test_copies_in_a_later_drain_are_dropped(spark, small, scratch):
     """Two drains of one job, the second holding copies of lines the first
-    already counted: the copies stay out although the drains run without
-    trailing no-data batches, and the session setting is left as it was."""
+    already counted: the copies stay out."""
     lines = read_table(spark, small, "text_lines")
     src, job = os.path.join(scratch, "lines"), os.path.join(scratch, "job")
     cut = lines.approxQuantile("line_id", [0.5], 0.0)[0]
@@ -64,12 +65,10 @@ def test_copies_in_a_later_drain_are_dropped(spark, small, scratch):
     schema = lines.schema
     stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
         .parquet(src)
-    before = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
     word_jobs.run_flagged_word_count(spark, stream(), job)
     (lines.filter(F.col("line_id") > cut).unionByName(latest)
      .coalesce(1).write.parquet(os.path.join(src, "slice=1")))
     word_jobs.run_flagged_word_count(spark, stream(), job)
-    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == before
     batches = spark.read.parquet(os.path.join(job, "partials")).select("batch_id").distinct()
     assert batches.count() == 2
     assert spark_rows(word_jobs.read_flagged_word_count(spark, job)) == \
@@ -83,7 +82,7 @@ def test_topic_ingest_matches_sql(spark, small):
 def test_ingest_batches_respect_cap_and_order(spark, small, scratch):
     parts = read_table(spark, small, "topic_partitions")
     starts = ingest.start_offsets(parts)
-    stream = record_stream(spark, small, glob="topic_records.parquet")
+    stream = record_table_stream(spark, small)
     ingest.run_ingest(spark, stream, scratch, starts, group_id="g0", cap=50)
     got = ingest.read_ingested(spark, scratch)
     sizes = got.groupBy("topic", "partition", "batch_id").count()
@@ -122,11 +121,11 @@ def test_ingest_survives_failure_between_result_and_ledger(spark, small, scratch
             failed.append(epoch)
             raise RuntimeError("injected crash after the result write")
 
-    stream = record_stream(spark, small, glob="topic_records.parquet")
+    stream = record_table_stream(spark, small)
     with pytest.raises(Exception):
         ingest.run_ingest(spark, stream, scratch, starts, group_id="g0", cap=100,
                           after_results=crash_once)
-    stream = record_stream(spark, small, glob="topic_records.parquet")
+    stream = record_table_stream(spark, small)
     ingest.run_ingest(spark, stream, scratch, starts, group_id="g0", cap=100)
     got = ingest.read_ingested(spark, scratch)
     want = read_table(spark, small, "topic_records").select("topic", "partition", "offset").distinct()
@@ -144,11 +143,8 @@ def test_previews_and_running_total_are_stored(spark, medium, scratch):
     word_jobs.run_flagged_word_count(spark, stream, job)
     preview = word_jobs.read_preview(spark, job)
     assert preview.groupBy("batch_id", "batch_start").count().agg(F.max("count")).first()[0] <= 20
-    totals = [r.running_total for r in
-              word_jobs.read_running_blacklist_total(spark, job).orderBy("batch_id").collect()]
-    assert len(totals) >= 3 and totals == sorted(totals)
-    want = text.running_blacklist_total(spark, medium).agg(F.sum("hits")).first()[0]
-    assert totals[-1] == want > 0
+    got = spark_rows(word_jobs.read_running_blacklist_total(spark, job))
+    assert got == spark_rows(text.running_blacklist_total(spark, medium))
 
 
 def test_custom_statement_runs_on_every_micro_batch(spark, small, scratch):
@@ -167,7 +163,7 @@ def test_recorded_events_feed_the_progress_queries(spark, small, scratch):
     from skein.plans import progress
     from skein.streaming.lifecycle import LifecycleRecorder
     with LifecycleRecorder(spark) as rec:
-        word_jobs.run_interval_word_count(spark, streams.table_line_stream(spark, small),
+        word_jobs.run_interval_word_count(spark, line_table_stream(spark, small),
                                           os.path.join(scratch, "wc"))
     rec.write(os.path.join(scratch, "progress_events.parquet"))
     runs = progress.query_run_history(spark, scratch).collect()
@@ -233,3 +229,79 @@ def test_ordered_ingest_continues_across_micro_batches(spark, small, scratch):
         assert mine[0][3] == start
         assert all(a[4] == b[3] for a, b in zip(mine, mine[1:]))
     assert sum(r[5] for r in led) == distinct
+
+
+JOBS = ["interval_word_count", "sql_flagged_word_count", "running_word_totals",
+        "new_words_per_batch", "topic_ingest", "offset_ranges_per_batch", "keyed_table_upsert"]
+
+
+@pytest.fixture(scope="module")
+def in_files(spark, small, tmp_path_factory):
+    """The stream tables as folders of three part files whose rows are in no order."""
+    root = str(tmp_path_factory.mktemp("parts"))
+    for name in ("text_lines", "topic_records"):
+        rows = read_table(spark, small, name)
+        rows.repartition(3, F.rand(5)).write.parquet(os.path.join(root, f"{name}.parquet"))
+    for name in ("topic_partitions", "offset_commits"):
+        read_table(spark, small, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_folder_of_files_gives_what_one_file_gives(spark, small, in_files, name):
+    query = getattr(streams, name)
+    assert spark_rows(query(spark, in_files)) == spark_rows(query(spark, small))
+
+
+@pytest.mark.parametrize("name", JOBS[:4])
+def test_unordered_files_in_several_micro_batches(spark, small, in_files, name):
+    got = getattr(streams, name)(spark, in_files, files_per_batch=1)
+    assert spark_rows(got) == spark_rows(getattr(text, name)(spark, small))
+
+
+def test_unordered_ingest_stores_every_position_once(spark, small, in_files, scratch):
+    """A partition that no start offset names is read as well."""
+    starts = ingest.start_offsets(read_table(spark, small, "topic_partitions")).filter("partition != 1")
+    ingest.run_ingest(spark, record_table_stream(spark, in_files, files_per_batch=1), scratch, starts,
+                      group_id="g0", cap=100)
+    got = spark_rows(ingest.read_ingested(spark, scratch).select("topic", "partition", "offset"))
+    assert got == spark_rows(read_table(spark, small, "topic_records")
+                             .select("topic", "partition", "offset").distinct())
+
+
+def test_second_run_reads_only_new_files(spark, small, scratch):
+    lines = read_table(spark, small, "text_lines")
+    table, job = os.path.join(scratch, "text_lines.parquet"), os.path.join(scratch, "job")
+    half = F.pmod(F.xxhash64("line_id"), F.lit(2)) == 0
+    lines.filter(half).write.parquet(table)
+    streams.interval_word_count(spark, scratch, job)
+    lines.filter(~half).write.mode("append").parquet(table)
+    got = streams.interval_word_count(spark, scratch, job)
+    assert spark_rows(got) == spark_rows(text.interval_word_count(spark, small))
+
+
+def test_continuous_job_runs_until_stopped(spark, small, scratch):
+    query = word_jobs.run_interval_word_count(spark, line_table_stream(spark, small), scratch,
+                                              trigger={"processingTime": "1 second"}, wait=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark_rows(word_jobs.read_interval_word_count(spark, scratch)) == \
+        spark_rows(text.interval_word_count(spark, small))
+
+
+def test_kafka_options_from_start_offsets(spark):
+    starts = spark.createDataFrame([("a", 0, 5), ("a", 1, 7), ("b", 0, 0)],
+                                   "topic string, partition int, start_offset long")
+    options = kafka_options("host:9092", starts=starts)
+    assert options["assign"] == '{"a": [0, 1], "b": [0]}'
+    assert options["startingOffsets"] == '{"a": {"0": 5, "1": 7}, "b": {"0": 0}}'
+    assert options["failOnDataLoss"] == "true" and "subscribe" not in options
+
+
+def test_messages_without_key_are_spread(spark):
+    rows = spark.range(200).select(F.expr("pmod(id, 1)").alias("zero"), "id")
+    parts = rows.select(key_partition(F.lit(None).cast("binary"), F.col("id"), 4).alias("p"))
+    assert parts.distinct().count() == 4

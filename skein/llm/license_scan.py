@@ -31,7 +31,7 @@ def canonical_lines(text: Column) -> Column:
     words = F.concat(F.lit(" "), F.replace(words, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for old, new in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {old} "), F.lit(f" {new} "))
-    lines = F.transform(F.split(words, "\n"), F.trim)
+    lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(_COPYRIGHT_LINE))
 
 

@@ -54,17 +54,35 @@ def rake(tokens: np.ndarray, members: list[np.ndarray], targets: list[np.ndarray
     return weights
 
 
-def mix_documents(df: DataFrame, powers: dict[str, float], tokens: Column, id_col: str = "doc_id",
+def chances(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
+    """Probabilities in proportion to ``weights``, 1 at most, that draw the share ``keep`` of
+    all tokens."""
+    low, high = 0.0, 1.0
+    goal = keep * tokens[weights > 0].sum()
+    while (np.minimum(1, high * weights) * tokens).sum() < goal * (1 - 1e-9) and high < 1e300:
+        high *= 2
+    for _ in range(100):
+        middle = (low + high) / 2
+        if (np.minimum(1, middle * weights) * tokens).sum() < goal:
+            low = middle
+        else:
+            high = middle
+    return np.minimum(1, high * weights)
+
+
+def mix_documents(df: DataFrame, powers: dict[str, float], tokens: Column, keep: float,
+                  id_col: str = "doc_id",
                   targets: dict[str, dict[str, float]] | None = None, seed: int = 17) -> DataFrame:
     """The drawn rows of ``df``, with ``mix_probability``, the chance each had.
 
     ``powers`` names the dimensions and how far each one's shares of ``tokens`` are evened out
-    (see ``tempered``); ``targets`` gives shares outright instead.  The scale is the largest at
-    which no document is needed twice.  Draws depend on the row's id and ``seed`` alone, so a
-    recomputed task draws the same rows.
+    (see ``tempered``); ``targets`` gives shares outright instead.  About the share ``keep`` of
+    all tokens is drawn.  No document is drawn twice: where that share of a combination asks
+    for more than there is, all of it is taken.  Draws depend on the row's id and ``seed``
+    alone, so a recomputed task draws the same rows.
 
-    Nulls are a value of their own.  Rows without tokens weigh nothing, so they are drawn like
-    the other rows of their combination.  An input column ``mix_probability`` is replaced.
+    Nulls are a value of their own.  Rows without tokens are drawn like the others of their
+    combination, and all of them if it has no tokens.  An input column ``mix_probability`` is replaced.
     """
     names = list(powers)
     keys = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(f"_{i}") for i, c in enumerate(names)]
@@ -88,16 +106,15 @@ def mix_documents(df: DataFrame, powers: dict[str, float], tokens: Column, id_co
         members.append(codes)
         goals.append(np.array([goal.get(v, 0.0) for v in values]))
     weights = rake(sizes, members, goals)
-    top = weights[sizes > 0].max(initial=0)
-    table["_p"] = np.where(sizes > 0, weights / top, 1.0) if top > 0 else 1.0
+    table["_p"] = np.where(sizes > 0, chances(sizes, weights, keep), 1.0)
 
-    chances = df.sparkSession.createDataFrame(
+    odds = df.sparkSession.createDataFrame(
         table.drop(columns="_n"), ", ".join(f"_{i} string" for i in range(len(names))) + ", _p double")
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))
     keyed = df.drop("mix_probability").withColumns({
         f"_{i}": F.when((k := F.coalesce(F.col(c).cast("string"), F.lit("(none)"))).isin(kept[i]), k)
         .otherwise(OTHER) for i, c in enumerate(names)})
     # At most (OWN_TARGETS + 1) ** dimensions rows, and never more than there are combinations.
-    return (keyed.join(F.broadcast(chances), [f"_{i}" for i in range(len(names))])
+    return (keyed.join(F.broadcast(odds), [f"_{i}" for i in range(len(names))])
             .where(draw < F.col("_p")).withColumnRenamed("_p", "mix_probability")
             .drop(*[f"_{i}" for i in range(len(names))]))

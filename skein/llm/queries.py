@@ -26,6 +26,8 @@ TOXIC_FROM = 0.25
 TOKEN_LIMIT = 1024
 # How far the mix keeps each dimension's present shares of tokens: 1 keeps them, 0 evens out.
 MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 1.0}
+# Share of all tokens that the mix draws.
+MIX_KEEP = 0.8
 
 
 def tokenizer_path(name: str) -> str:
@@ -79,7 +81,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select(
         "doc_id", "source", "lang", text_form(F.col("text")).alias("topic"),
         F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4).alias("tokens"))
-    return mix_documents(documents, MIX_POWERS, F.col("tokens"))
+    return mix_documents(documents, MIX_POWERS, F.col("tokens"), MIX_KEEP)
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

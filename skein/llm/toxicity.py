@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.words import byte_slices, column
@@ -25,6 +25,8 @@ MAX_LABELLED = 20_000
 MAX_WORDS = 2_000
 # A word needs this many documents of either kind before it may have a weight.
 LEAST_DOCUMENTS = 4
+# ... and must tell them apart this clearly; chance gives one word in 10,000 as much.
+LEAST_SURPRISE = 15.1
 _WORD = re.compile(r"\w+")
 
 
@@ -87,6 +89,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(counts, pa.int64())], names=["row", "word", "n"])
 
 
+def _surprise(share: float) -> Column:
+    """Twice the log-likelihood ratio of a word's ``t`` toxic and ``c`` clean documents against
+    the overall ``share`` of toxic ones; negative for words of clean documents."""
+    n = F.col("t") + F.col("c")
+    ratio = 2 * sum(F.when(F.col(k) > 0, F.col(k) * F.log(F.col(k) / (n * p))).otherwise(0.0)
+                    for k, p in (("t", share), ("c", 1 - share)))
+    return F.when(F.col("t") > n * share, ratio).otherwise(-ratio)
+
+
 def fit_severity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  toxic_col: str = "toxic", grades: int = 3) -> SeverityModel:
     """A model from documents labelled clean (0) or toxic (1) in ``labels``.
@@ -109,12 +120,10 @@ def fit_severity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     clean, toxic = kinds.get(0, 0), kinds.get(1, 0)
     if not clean or not toxic:
         return SeverityModel({}, [float("inf")])
-    lift = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
-    doubt = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
     told = (words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
             .where(F.col("t") + F.col("c") >= LEAST_DOCUMENTS)
-            .select("word", (lift / doubt).alias("z")).where("abs(z) > 2.5")
-            .orderBy(F.desc(F.abs("z")), "word").limit(MAX_WORDS))
+            .select("word", _surprise(toxic / (toxic + clean)).alias("z"))
+            .where(F.abs("z") > LEAST_SURPRISE).orderBy(F.desc(F.abs("z")), "word").limit(MAX_WORDS))
     vocabulary = told.toArrow().to_pandas()
     if not len(vocabulary):
         return SeverityModel({}, [float("inf")])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skein.llm.byte_bpe import decode_ids, encode_texts
 from skein.llm.mixing import mix_documents, text_form
 from skein.llm.ngram_join import ngram_components
-from skein.llm.queries import MIX_POWERS, TOXIC_FROM, tokenizer_path
+from skein.llm.queries import MIX_KEEP, MIX_POWERS, TOXIC_FROM, tokenizer_path
 from skein.llm.suffix_repeats import remove_repeats
 from skein.llm.toxicity import add_severity, fit_severity
 from skein.operators.common import checked_broadcast, materialize
@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample whose tokens meet evened-out shares of source, language and kind of text."""
     tokens = F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / 4)
     shaped = docs.withColumn("topic", text_form(F.col("text")))
-    return mix_documents(shaped, MIX_POWERS, tokens).select(*docs.columns)
+    return mix_documents(shaped, MIX_POWERS, tokens, MIX_KEEP).select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

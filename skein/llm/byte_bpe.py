@@ -115,35 +115,47 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def _add(source: str, target: str, model, method: str):
+def _apply(steps: list[tuple[str, str, str]], model):
+    """Adds a column per step (method, source, target), all in one pass over the rows."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply = getattr(_codec(model.value), method)
-        empty = "" if method == "encode" else b""
+        codec = _codec(model.value)
         for batch in batches:
-            for a, b in byte_slices(column(batch, source)):
+            for a, b in byte_slices(column(batch, steps[0][1]), 1 << 20):
                 part = batch.slice(a, b - a)
-                out = apply([x or empty for x in column(part, source).to_pylist()])
-                yield pa.record_batch([*part.columns, pa.array(out, pa.binary())],
-                                      names=[*part.schema.names, target])
+                for method, source, target in steps:
+                    empty = "" if method == "encode" else b""
+                    out = getattr(codec, method)([x or empty for x in column(part, source).to_pylist()])
+                    part = pa.record_batch([*part.columns, pa.array(out, pa.binary())],
+                                           names=[*part.schema.names, target])
+                yield part
     return run
 
 
-def _with_column(df: DataFrame, ranks_file: str, source: str, target: str, method: str) -> DataFrame:
+def _with_columns(df: DataFrame, ranks_file: str, *steps: tuple[str, str, str]) -> DataFrame:
     model = df.sparkSession.sparkContext.broadcast(build_model(read_ranks(ranks_file)))
-    clean = df.drop(target)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in clean.schema)
-    return clean.mapInArrow(_add(source, target, model, method), f"{fields}, `{target}` binary")
+    targets = [target for _, _, target in steps]
+    clean = df.drop(*targets)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in clean.schema]
+    return clean.mapInArrow(_apply(list(steps), model),
+                            ", ".join(fields + [f"`{target}` binary" for target in targets]))
 
 
 def encode_texts(df: DataFrame, ranks_file: str, text_col: str = "text",
                  ids_col: str = "token_ids") -> DataFrame:
     """``df`` with the packed token ids of each whole text: four bytes a token, little-endian
     and unsigned.  A null or empty text has none.  A column named ``ids_col`` is replaced."""
-    return _with_column(df, ranks_file, text_col, ids_col, "encode")
+    return _with_columns(df, ranks_file, ("encode", text_col, ids_col))
 
 
 def decode_ids(df: DataFrame, ranks_file: str, ids_col: str = "token_ids",
                bytes_col: str = "decoded") -> DataFrame:
     """``df`` with the bytes that packed token ids stand for; null ids give no bytes.  A column
     named ``bytes_col`` is replaced."""
-    return _with_column(df, ranks_file, ids_col, bytes_col, "decode")
+    return _with_columns(df, ranks_file, ("decode", ids_col, bytes_col))
+
+
+def round_trip(df: DataFrame, ranks_file: str, text_col: str = "text", ids_col: str = "token_ids",
+               bytes_col: str = "decoded") -> DataFrame:
+    """``encode_texts``, then ``decode_ids`` on the result, in one pass over the rows."""
+    return _with_columns(df, ranks_file, ("encode", text_col, ids_col), ("decode", ids_col, bytes_col))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 # Chunks that a worker remembers; when full, it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _RUN = re.compile(r"\s |\0")
 _CUT = re.compile(r"(?<=\S)(?= )")

@@ -33,7 +33,7 @@ SHARED = 3
 # Shingles ranked by how common they are.  All others count as rare; the order decides how
 # much is compared, never what is found.
 RANKED = 1 << 17
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 
 def _common_shingles(k: int):
@@ -45,7 +45,7 @@ def _common_shingles(k: int):
             for a, b in byte_slices(texts, _SLICE_BYTES):
                 sets = shingle_sets(texts.slice(a, b - a), k)
                 shingle, n = np.unique(np.concatenate(sets), return_counts=True)
-                often = n > 2
+                often = n > 1
                 yield pa.record_batch([pa.array(shingle[often].view(np.int64)),
                                        pa.array(n[often])], names=["shingle", "n"])
     return run

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.byte_bpe import decode_ids, encode_texts
+from skein.llm.byte_bpe import round_trip
 from skein.llm.edit_fingerprints import add_fingerprints, fingerprint_likeness, with_next
 from skein.llm.hilbert_shards import add_shards
 from skein.llm.license_scan import scan_licenses
@@ -92,8 +92,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
-    decoded = decode_ids(encoded.drop("text"), ranks)
+    decoded = round_trip(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

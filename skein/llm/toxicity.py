@@ -119,14 +119,14 @@ def fit_severity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     kinds = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     clean, toxic = kinds.get(0, 0), kinds.get(1, 0)
     if not clean or not toxic:
-        return SeverityModel({}, [float("inf")])
+        return SeverityModel({}, [])
     told = (words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
             .where(F.col("t") + F.col("c") >= LEAST_DOCUMENTS)
             .select("word", _surprise(toxic / (toxic + clean)).alias("z"))
             .where(F.abs("z") > LEAST_SURPRISE).orderBy(F.desc(F.abs("z")), "word").limit(MAX_WORDS))
     vocabulary = told.toArrow().to_pandas()
     if not len(vocabulary):
-        return SeverityModel({}, [float("inf")])
+        return SeverityModel({}, [])
     index = {w: i for i, w in enumerate(vocabulary["word"])}
     numbered = df.sparkSession.createDataFrame(list(index.items()), "word string, i int")
     cells = words.join(F.broadcast(numbered), "word").select("row", "i", "n").toArrow().to_pandas()

@@ -229,8 +229,8 @@ def test_severity_on_held_out_documents(spark, empty, data_root):
     known = [(r.severity >= queries.TOXIC_FROM, r.toxic == 1) for r in
              scored.join(labels.where(held), "doc_id").select("severity", "toxic").collect()]
     assert sum(a == b for a, b in known) >= 0.97 * len(known)
-    assert fit_severity(documents, labels.limit(0)) == SeverityModel({}, [float("inf")])
-    assert [r.severity for r in add_severity(documents.limit(1), SeverityModel({}, [float("inf")])).collect()] == [0.0]
+    assert fit_severity(documents, labels.limit(0)) == SeverityModel({}, [])
+    assert [r.severity for r in add_severity(documents.limit(1), SeverityModel({}, [])).collect()] == [0.0]
     assert add_severity(empty, SeverityModel({"a": 1.0}, [0.5])).count() == 0
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.byte_bpe import decode_ids, encode_texts
+from skein.llm.byte_bpe import round_trip
 from skein.llm.mixing import mix_documents, text_form
 from skein.llm.ngram_join import ngram_components
 from skein.llm.queries import MIX_KEEP, MIX_POWERS, TOXIC_FROM, tokenizer_path
@@ -66,7 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of texts, and whether they decode to exactly the text."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    tokens = decode_ids(encode_texts(docs, ranks), ranks)
+    tokens = round_trip(docs, ranks)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return tokens.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
                                "lossless": F.col("decoded") == text}).drop("text", "decoded")

@@ -67,26 +67,29 @@ def _prefixes(k: int, percent: int, common):
         for batch in batches:
             ids, texts = column(batch, "doc"), column(batch, "text")
             for a, b in byte_slices(texts):
-                sizes, digests, signs, prefixes = [], [], [], []
+                sizes, digests, signs, keys, prefixes = [], [], [], [], []
                 for s in shingle_sets(texts.slice(a, b - a), k):
                     n = len(s)
                     sizes.append(n)
                     digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
                     signs.append(np.bitwise_xor.reduce(np.uint64(1) << (s >> np.uint64(58))))
                     if 100 * n < percent * (n + 1):
-                        prefixes.append([])
+                        prefixes.append(None)
+                        keys.append(None)
                         continue
                     rank = np.zeros(n, np.int64)
                     if len(values):
                         at = np.minimum(np.searchsorted(values, s), len(values) - 1)
                         rank = np.where(values[at] == s, ranks[at], 0)
                     length = min(n, n + percent * n // -100 + SHARED)
-                    prefixes.append(s[np.lexsort((s, rank))[:length]].view(np.int64))
+                    prefix = s[np.lexsort((s, rank))[:length]]
+                    prefixes.append(prefix.view(np.int64))
+                    keys.append(hashlib.blake2b(prefix.tobytes(), digest_size=16).digest())
                 yield pa.record_batch(
                     [ids.slice(a, b - a), pa.array(sizes, pa.int64()),
                      pa.array(digests, pa.binary()), pa.array(np.array(signs, np.uint64).view(np.int64)),
-                     pa.array(prefixes, pa.list_(pa.int64()))],
-                    names=["doc", "n", "digest", "sign", "prefix"])
+                     pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                    names=["doc", "n", "digest", "sign", "prefix_key", "prefix"])
     return run
 
 
@@ -150,18 +153,22 @@ def ngram_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = df.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     session = df.sparkSession
     ranks = session.sparkContext.broadcast(_rank_common(docs.select("text"), words))
-    sets = materialize(docs.mapInArrow(_prefixes(words, percent, ranks),
-                                       "doc long, n long, digest binary, sign long, prefix array<long>"))
-    classes = sets.where("n > 0").groupBy("n", "digest", "sign", "prefix").agg(
-        F.min("doc").alias("doc"), F.count(F.lit(1)).alias("copies"))
-    classes = materialize(classes.withColumn("prefix_id", F.xxhash64("prefix")))
-
-    joinable = classes.where("doc IS NOT NULL AND size(prefix) > 0")
-    groups = joinable.groupBy("n", "prefix_id", "prefix").agg(
-        F.min("doc").alias("g"), F.when(F.count("sign") == 1, F.min("sign")).alias("sign"))
-    members = materialize(joinable.join(groups.select("n", "prefix_id", "prefix", "g"),
-                                        ["n", "prefix_id", "prefix"]).select("g", "doc"))
-    shingles = groups.select("g", "n", "sign", F.posexplode("prefix").alias("i", "shingle"))
+    # Prefixes are written here once; from now on, a row's number stands for its prefix.
+    sets = materialize(docs.mapInArrow(
+        _prefixes(words, percent, ranks),
+        "doc long, n long, digest binary, sign long, prefix_key binary, prefix array<long>")
+        .withColumn("row", F.monotonically_increasing_id()))
+    classes = materialize(sets.where("n > 0").groupBy("n", "digest", "sign", "prefix_key").agg(
+        F.min("doc").alias("doc"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies")))
+
+    joinable = classes.where("doc IS NOT NULL AND prefix_key IS NOT NULL")
+    groups = materialize(joinable.groupBy("n", "prefix_key").agg(
+        F.min("doc").alias("g"), F.min("row").alias("row"),
+        F.when(F.count("sign") == 1, F.min("sign")).alias("sign")))
+    members = materialize(joinable.select("n", "prefix_key", "doc").join(
+        groups.select("n", "prefix_key", "g"), ["n", "prefix_key"]).select("g", "doc"))
+    shingles = (sets.select("row", "n", "prefix").join(checked_broadcast(groups.select("row", "g", "sign")), "row")
+                .select("g", "n", "sign", F.posexplode("prefix").alias("i", "shingle")))
     common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
     shingles = materialize(shingles.join(common, "shingle"))
 

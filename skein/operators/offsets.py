@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.operators.common import materialize, one_per_key
+from skein.operators.common import checked_broadcast, materialize, one_per_key
 
 PARTITION_KEY = ("topic", "partition")
 POSITION_KEY = ("topic", "partition", "offset")
@@ -102,3 +102,40 @@ def join_offset_ranges(records: DataFrame, ranges: DataFrame, *, lo: str = "from
     keyed = records.withColumn(blk, F.shiftright(F.col("offset"), block_bits))
     joined = keyed.join(spread, [*PARTITION_KEY, blk])
     return joined.filter((F.col("offset") >= F.col(lo)) & (F.col("offset") < F.col(hi))).drop(blk)
+
+
+def summarise_ranges(records: DataFrame, ranges: DataFrame, *, lo: str = "from_offset",
+                     hi: str = "until_offset", latest: str = "offset",
+                     block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
+    """Each distinct range with the number of positions it holds (``present``) and the
+    greatest value of ``latest`` among them (``newest``, null where there is none).
+
+    Records are summarised once per offset block.  A range takes the summaries of the
+    blocks it covers whole and looks at single records only in the blocks where it starts
+    or ends, so many groups reading one partition do not multiply its records.  Copies of
+    a position count once.
+    """
+    blk, cols = "_range_blk", ranges.columns
+    keyed = records.select(*PARTITION_KEY, "offset", F.col(latest).alias("newest"),
+                           F.shiftright("offset", block_bits).alias(blk))
+    blocks = materialize(keyed.distinct().groupBy(*PARTITION_KEY, blk).agg(
+        F.count(F.lit(1)).alias("present"), F.max("newest").alias("newest")))
+    span = blocks.groupBy(*PARTITION_KEY).agg(F.min(blk).alias("_first"), F.max(blk).alias("_last"))
+    ranges = ranges.distinct()
+    touched = (ranges.filter(F.col(hi) > F.col(lo)).join(span, list(PARTITION_KEY))
+               .withColumn("_first", F.greatest("_first", F.shiftright(lo, block_bits)))
+               .withColumn("_last", F.least("_last", F.shiftright(F.col(hi) - 1, block_bits)))
+               .filter(F.col("_first") <= F.col("_last"))
+               .withColumn(blk, F.explode(F.sequence("_first", "_last"))))
+    whole = ((F.shiftleft(blk, block_bits) >= F.col(lo))
+             & (F.shiftleft(F.col(blk) + 1, block_bits) <= F.col(hi)))
+    covered = touched.filter(whole).join(blocks, [*PARTITION_KEY, blk])
+    edges = checked_broadcast(touched.filter(~whole).select(*cols, blk))
+    single = (keyed.join(edges, [*PARTITION_KEY, blk])
+              .filter((F.col("offset") >= F.col(lo)) & (F.col("offset") < F.col(hi)))
+              .select(*cols, "offset", "newest").distinct())
+    parts = (covered.select(*cols, "present", "newest")
+             .unionByName(single.select(*cols, F.lit(1).cast("bigint").alias("present"), "newest"))
+             .unionByName(ranges.select("*", F.lit(0).cast("bigint").alias("present"),
+                                        F.lit(None).alias("newest"))))
+    return parts.groupBy(*cols).agg(F.sum("present").alias("present"), F.max("newest").alias("newest"))

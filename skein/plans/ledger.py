@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skein.operators.aggregates import prefix_max
 from skein.operators.common import checked_broadcast, materialize, previous_in_order
 from skein.operators.offsets import (BATCH_CAP, capped_batches, distinct_positions,
-                                     join_offset_ranges)
+                                     join_offset_ranges, summarise_ranges)
 from skein.sources.tables import read_table
 
 LEDGER_KEY = ("group_id", "topic", "partition")
@@ -38,9 +38,12 @@ def broker_partitions(spark: SparkSession, root: str) -> DataFrame:
         "topic", "partition", "log_start_offset", "log_end_offset")
 
 
+def delivered_positions(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    return read_table(spark, root, "topic_records").select("topic", "partition", "offset", *cols)
+
+
 def record_positions(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return distinct_positions(read_table(spark, root, "topic_records")
-                              .select("topic", "partition", "offset", *cols))
+    return distinct_positions(delivered_positions(spark, root, *cols))
 
 
 def committed_offsets(ledger_df: DataFrame) -> DataFrame:
@@ -184,13 +187,10 @@ def backlog_catch_up_batches(spark: SparkSession, root: str,
     """Per group and partition: records not yet read and the capped batches they need."""
     g = (group_partitions(spark, root, ledger(spark, root))
          .select(*LEDGER_KEY, F.coalesce("committed", "log_start_offset").alias("committed")))
-    waiting = (record_positions(spark, root).join(checked_broadcast(g), ["topic", "partition"])
-               .filter(F.col("offset") >= F.col("committed"))
-               .groupBy(*LEDGER_KEY).agg(F.count(F.lit(1)).alias("_backlog")))
-    backlog = F.coalesce("_backlog", F.lit(0))
-    return (g.join(waiting, list(LEDGER_KEY), "left")
-            .select(*LEDGER_KEY, "committed", backlog.alias("backlog"),
-                    F.ceil(backlog / F.lit(cap)).cast("bigint").alias("batches_needed")))
+    waiting = summarise_ranges(delivered_positions(spark, root),
+                               g.withColumn("_end", F.lit(2**63 - 1)), lo="committed", hi="_end")
+    return waiting.select(*LEDGER_KEY, "committed", F.col("present").alias("backlog"),
+                          F.ceil(F.col("present") / F.lit(cap)).cast("bigint").alias("batches_needed"))
 
 
 def stalled_partitions(spark: SparkSession, root: str,
@@ -224,10 +224,8 @@ def stalled_partitions(spark: SparkSession, root: str,
 def commit_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per ledger row, seconds from the newest record it read to its commit."""
     rows = distinct_ledger(spark, root).filter(F.col("n_records") > 0)
-    hits = join_offset_ranges(record_positions(spark, root, "timestamp"), rows)
-    key = rows.columns
-    newest = hits.groupBy(*key).agg(F.max("timestamp").alias("newest_record"))
-    return newest.select(
+    read = summarise_ranges(delivered_positions(spark, root, "timestamp"), rows, latest="timestamp")
+    return read.filter(F.col("present") > 0).withColumnRenamed("newest", "newest_record").select(
         "group_id", "batch_id", "topic", "partition", "from_offset", "newest_record",
         "committed_at",
         ((F.unix_micros("committed_at") - F.unix_micros("newest_record")) / F.lit(1e6))
@@ -275,11 +273,7 @@ def replay_from_offsets(spark: SparkSession, root: str, group_id: str = "ingest-
 def ledger_count_check(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows whose recorded ``n_records`` differs from the records present
     in their range, with both counts; a clean ledger gives no rows."""
-    rows = distinct_ledger(spark, root)
-    present = (join_offset_ranges(record_positions(spark, root), rows)
-               .groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("present")))
-    return (rows.join(present, rows.columns, "left")
-            .withColumn("present", F.coalesce("present", F.lit(0)))
+    return (summarise_ranges(delivered_positions(spark, root), ledger(spark, root))
             .filter(F.col("present") != F.col("n_records"))
             .select("group_id", "batch_id", "topic", "partition", "from_offset", "until_offset",
                     "n_records", "present",

@@ -51,11 +51,11 @@ def dedupe_redelivered_records(spark: SparkSession, root: str) -> DataFrame:
 
 def hot_key_skew(spark: SparkSession, root: str) -> DataFrame:
     """Keys holding at least 1% of their topic's records, with their partition spread."""
-    pos = materialize(positions(spark, root, "key"))
-    per_key = pos.groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_distinct("partition").alias("n_partitions"))
-    per_topic = pos.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic_n"))
+    per_key = materialize(
+        positions(spark, root, "key").groupBy("topic", "key", "partition").count()
+        .groupBy("topic", "key").agg(F.sum("count").alias("n_records"),
+                                     F.count("partition").alias("n_partitions")))
+    per_topic = per_key.groupBy("topic").agg(F.sum("n_records").alias("_topic_n"))
     return (per_key.join(checked_broadcast(per_topic), "topic")
             .withColumn("share", F.col("n_records") / F.col("_topic_n"))
             .filter(F.col("share") >= HOT_KEY_SHARE)
@@ -87,7 +87,9 @@ def tombstone_summary(spark: SparkSession, root: str) -> DataFrame:
                                          F.col("value").isNull().alias("_null")))
               .groupBy("topic").agg(F.count(F.lit(1)).alias("n_records"),
                                     F.count_if("_null").alias("tombstones")))
-    src = records(spark, root).select("topic", "partition", "offset", "key", "value", "timestamp")
+    # Only whether there is a value matters, so no value is read or sorted.
+    src = records(spark, root).select("topic", "partition", "offset", "key", "timestamp",
+                                      F.when(F.col("value").isNotNull(), True).alias("value"))
     keys = (newest_per_key(src).groupBy("topic")
             .agg(F.count(F.lit(1)).alias("keys"),
                  F.count_if(F.col("value").isNull()).alias("deleted_keys")))

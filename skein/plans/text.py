@@ -152,10 +152,12 @@ def event_time_word_counts(spark: SparkSession, root: str) -> DataFrame:
     send time seen in earlier batches minus the delay, and lines sent before it
     are dropped, as a streaming watermark would drop them.
     """
-    src = materialize(
-        lines(spark, root, "received_at", "sent_at", "line").filter(F.col("sent_at").isNotNull())
-        .select("line", "sent_at", bucket_index("received_at", SQL_BATCH_INTERVAL).alias("_b")))
-    per_batch = src.groupBy("_b").agg(F.max(F.unix_micros("sent_at")).alias("_max_sent"))
+    batch = bucket_index("received_at", SQL_BATCH_INTERVAL).alias("_b")
+    src = (lines(spark, root, "received_at", "sent_at", "line").filter(F.col("sent_at").isNotNull())
+           .select("line", "sent_at", batch))
+    # Copies do not change a maximum, so the times are read without the text.
+    per_batch = (read_table(spark, root, "text_lines").filter(F.col("sent_at").isNotNull())
+                 .groupBy(batch).agg(F.max(F.unix_micros("sent_at")).alias("_max_sent")))
     marks = prefix_max(per_batch, [], "_b", "_max_sent", "_seen").select(
         "_b", (F.col("_seen") - F.lit(WATERMARK_DELAY_SECONDS * SECOND)).alias("_wm"))
     kept = (src.join(checked_broadcast(marks), "_b")
@@ -191,8 +193,11 @@ def watchlist_hits_by_source_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_words_per_interval_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct words per 30-second interval (exact below 100)."""
-    toks = _timed_tokens(spark, root, WORD_COUNT_INTERVAL, "interval_start")
+    """Estimated distinct words per 30-second interval (exact below 100).  Copies of a line
+    add no distinct word, so they need not be removed."""
+    src = read_table(spark, root, "text_lines").select(
+        "line", epoch_floor("received_at", WORD_COUNT_INTERVAL).alias("interval_start"))
+    toks = explode_tokens(src, keep=("interval_start",), with_pos=False)
     return distinct_count(toks, ["interval_start"], "word", "approx_distinct")
 
 
@@ -226,7 +231,7 @@ def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
              .when(F.col("sent_at") < F.col("received_at") - F.expr(
                  f"INTERVAL {LATE_CLIENT_SECONDS} SECONDS"), "late_client")
              .otherwise("ok"))
-    return df.select("line_id", "source", "received_at",
+    return df.select("line_id", "source", "received_at", "sent_at", "line",
                      F.char_length(line).cast("int").alias("n_chars"), label.alias("label"))
 
 
@@ -235,15 +240,15 @@ QUARANTINED_LABELS = ("null", "oversized")
 
 
 def line_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Validate lines before counting: store every line's label, and the null and
-    oversized lines (with their text) in a quarantine table."""
+    """Validate lines before counting, in one pass: store every line's label, and keep the
+    text of null and oversized lines apart, under ``quarantined=true``."""
     job = new_job_dir(spark, "line-validation")
-    labelled_lines(spark, root).write.parquet(f"{job}/labels")
-    labels = spark.read.parquet(f"{job}/labels")
-    held = labels.filter(F.col("label").isin(*QUARANTINED_LABELS)).select("line_id", "label")
-    (lines(spark, root, "source", "received_at", "sent_at", "line").join(held, "line_id")
-     .write.parquet(f"{job}/quarantine"))
-    return labels
+    held = F.col("label").isin(*QUARANTINED_LABELS)
+    checked = (labelled_lines(spark, root).withColumn("line", F.when(held, F.col("line")))
+               .withColumn("quarantined", held))
+    checked.write.partitionBy("quarantined").parquet(f"{job}/checked")
+    return (spark.read.schema(checked.schema).parquet(f"{job}/checked")
+            .select("line_id", "source", "received_at", "n_chars", "label"))
 
 
 def watch_list_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,12 @@
 Each micro-batch is reduced to its winning record per (topic, key) -- the
 greatest (timestamp, partition, offset), tombstones included -- and stored as
 one change set (``changes/epoch=N``, rewritten on a re-run).  The keyed table
-is the winner over the compacted base and all later change sets; keys whose
+is the winner over the newest base version and all later change sets; keys whose
 winner is a tombstone are deleted.  Because the winner rule does not depend on
-arrival order, keeping tombstones in the changes makes a late, older record
-unable to resurrect a deleted key.  ``compact`` folds the change sets into a
-new base version so that reads stay proportional to the table, not its history.
+arrival order, keeping tombstones makes a late, older record unable to resurrect
+a deleted key, however late it comes.  The job merges the change sets into a new
+base version every few micro-batches, so reads stay proportional to the table,
+not its history.
 """
 
 from __future__ import annotations
@@ -19,29 +20,34 @@ from skein.operators.records import newest_per_key
 from skein.streaming.runner import run_foreach_batch
 
 COLUMNS = ["topic", "key", "value", "timestamp", "partition", "offset"]
+# Micro-batches between two merges into the base table.
+MERGE_EVERY = 20
 
 
 def run_keyed_upsert(spark: SparkSession, records: DataFrame, job_dir: str,
-                     trigger: dict | None = None) -> None:
+                     trigger: dict | None = None, merge_every: int = MERGE_EVERY,
+                     wait: bool = True):
+    """Keep the keyed table in ``job_dir`` up to date with ``records``; returns the query."""
     def per_batch(batch: DataFrame, epoch: int) -> None:
         src = batch.select("topic", "partition", "offset", "key", "value", "timestamp")
         (newest_per_key(src).select(*COLUMNS)
          .write.mode("overwrite").parquet(f"{job_dir}/changes/epoch={epoch}"))
+        if (epoch + 1) % merge_every == 0:
+            compact(spark, job_dir)
 
-    run_foreach_batch(records, per_batch, f"{job_dir}/checkpoint", "keyed_upsert", trigger)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return run_foreach_batch(records, per_batch, f"{job_dir}/checkpoint", "keyed_upsert", trigger, wait)
 
 
 def _latest_base(spark: SparkSession, job_dir: str) -> int | None:
-    if not _exists(spark, f"{job_dir}/base"):
+    """The newest base version whose write has finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(f"{job_dir}/base")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
         return None
-    versions = spark.read.parquet(f"{job_dir}/base").select("version").distinct()
-    return versions.agg(F.max("version")).first()[0]
+    folders = [status.getPath() for status in fs.listStatus(base)]
+    return max((int(f.getName().removeprefix("version=")) for f in folders
+                if f.getName().startswith("version=") and fs.exists(path(f, "_SUCCESS"))), default=None)
 
 
 def _winners(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -50,8 +56,7 @@ def _winners(spark: SparkSession, job_dir: str) -> DataFrame:
     if base_version is None:
         parts = changes.select(*COLUMNS)
     else:
-        base = spark.read.parquet(f"{job_dir}/base").filter(F.col("version") == base_version)
-        parts = base.select(*COLUMNS).unionByName(
+        parts = spark.read.parquet(f"{job_dir}/base/version={base_version}").select(*COLUMNS).unionByName(
             changes.filter(F.col("epoch") > base_version).select(*COLUMNS))
     return newest_per_key(parts).select(*COLUMNS)
 
@@ -62,8 +67,13 @@ def read_keyed_table(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, job_dir: str) -> int:
-    """Fold all change sets into a new base version (tombstones kept); returns it."""
+    """Merge all change sets into a new base version (tombstones kept); returns it.
+
+    Readers use the older version until the new one is complete, and a complete version is
+    never rewritten.
+    """
     last = spark.read.parquet(f"{job_dir}/changes").agg(F.max("epoch")).first()[0]
-    (_winners(spark, job_dir).write.mode("overwrite")
-     .parquet(f"{job_dir}/base/version={last}"))
+    if _latest_base(spark, job_dir) != last:
+        (_winners(spark, job_dir).write.mode("overwrite")
+         .parquet(f"{job_dir}/base/version={last}"))
     return last

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.aggregates import prefix_max
 from skein.operators.common import prefix_sum, previous_in_order
-from skein.operators.offsets import capped_batches, join_offset_ranges
+from skein.operators.offsets import capped_batches, join_offset_ranges, summarise_ranges
 from skein.operators.sessions import sessions
 
 positions = st.lists(st.tuples(st.sampled_from([0, 1, 2]), st.integers(0, 300)),
@@ -107,3 +107,20 @@ def test_range_join_equals_brute_force(spark, pos, rngs, bits):
     want = sorted((i, p, o) for i, (rp, lo, n) in enumerate(rngs) for p, o in pos
                   if p == rp and lo <= o < (lo + n if n < 2**62 else n))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(positions, ranges, st.integers(1, 4))
+def test_range_summary_equals_brute_force(spark, pos, rngs, bits):
+    """Ranges start and end inside blocks and at their bounds; one position in two is
+    delivered twice, and one range is listed twice."""
+    ends = [(p, lo, lo + n) for p, lo, n in rngs] + [(1, -2**62, 2**63 - 1), (0, 0, 1 << bits)]
+    recs = spark.createDataFrame([("t", p, o, o * 7 % 50) for p, o in pos + pos[::2]],
+                                 "topic string, partition int, offset long, at long")
+    rows = spark.createDataFrame([("t", *r, i) for i, r in enumerate(ends)] + [("t", *ends[0], 0)],
+                                 "topic string, partition int, from_offset long, "
+                                 "until_offset long, range_id int")
+    got = sorted((r.range_id, r.present, r.newest) for r in summarise_ranges(
+        recs, rows, latest="at", block_bits=bits).collect())
+    inside = [[o * 7 % 50 for q, o in pos if q == p and lo <= o < hi] for p, lo, hi in ends]
+    assert got == [(i, len(x), max(x, default=None)) for i, x in enumerate(inside)]

@@ -1,18 +1,19 @@
 """Streaming jobs give the same rows as the table forms, also over several micro-batches."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skein.operators.offsets import BATCH_CAP
-from skein.plans import ledger, sql_text, streams, text
+from skein.plans import ledger, records, sql_text, streams, text
 from skein.operators.publish import key_partition
 from skein.sources.streams import (kafka_options, line_table_stream, record_stream,
                                    record_table_stream)
 from skein.sources.tables import read_table
-from skein.streaming import ingest, word_jobs
+from skein.streaming import ingest, upsert, word_jobs
 from tests.oracle import assert_same, spark_rows
 
 
@@ -162,10 +163,12 @@ def test_custom_statement_runs_on_every_micro_batch(spark, small, scratch):
 def test_recorded_events_feed_the_progress_queries(spark, small, scratch):
     from skein.plans import progress
     from skein.streaming.lifecycle import LifecycleRecorder
-    with LifecycleRecorder(spark) as rec:
+    with LifecycleRecorder(spark, os.path.join(scratch, "progress_events.parquet"), 0.5) as rec:
         word_jobs.run_interval_word_count(spark, line_table_stream(spark, small),
                                           os.path.join(scratch, "wc"))
-    rec.write(os.path.join(scratch, "progress_events.parquet"))
+        time.sleep(3)
+        # What a job killed at this point would leave behind.
+        assert {"started", "progress"} <= {r.event_type for r in rec.events().collect()}
     runs = progress.query_run_history(spark, scratch).collect()
     assert len(runs) == 1 and runs[0].started_at is not None and not runs[0].failed
     typed = progress.typed_progress(spark, scratch).collect()
@@ -269,6 +272,19 @@ def test_unordered_ingest_stores_every_position_once(spark, small, in_files, scr
                              .select("topic", "partition", "offset").distinct())
 
 
+def test_keyed_table_is_merged_between_unordered_micro_batches(spark, small, in_files, scratch):
+    upsert.run_keyed_upsert(spark, record_table_stream(spark, in_files, files_per_batch=1), scratch,
+                            merge_every=2)
+    want = spark_rows(records.keyed_table_upsert(spark, small).select(*upsert.COLUMNS))
+    assert os.listdir(os.path.join(scratch, "base")) == ["version=1"]
+    assert spark_rows(upsert.read_keyed_table(spark, scratch)) == want
+    # A version whose write has not finished is not read.
+    os.makedirs(os.path.join(scratch, "base", "version=2"))
+    assert spark_rows(upsert.read_keyed_table(spark, scratch)) == want
+    assert upsert.compact(spark, scratch) == 2
+    assert spark_rows(upsert.read_keyed_table(spark, scratch)) == want
+
+
 def test_second_run_reads_only_new_files(spark, small, scratch):
     lines = read_table(spark, small, "text_lines")
     table, job = os.path.join(scratch, "text_lines.parquet"), os.path.join(scratch, "job")

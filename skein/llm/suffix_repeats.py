@@ -146,8 +146,9 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                                       F.col(text_col).alias("text"))
     # A text that a smaller document holds whole repeats throughout and needs no leaves.
     digests = docs.select("doc", F.sha2("text", 256).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = materialize(digests.join(first.where("n > 1"), "digest").where("doc > first")
+    first = materialize(digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").drop("n"))
+    copies = materialize(digests.join(checked_broadcast(first), "digest").where("doc > first")
                          .select("doc").distinct())
     docs = (docs.join(checked_broadcast(copies.withColumn("copy", F.lit(True))), "doc", "left")
             .withColumn("copy", F.coalesce("copy", F.lit(False))))

@@ -26,6 +26,9 @@ TEXT_QUERIES: dict[str, Query] = {
     "sliding_window_word_counts": text.sliding_window_word_counts,
     "event_time_word_counts": text.event_time_word_counts,
     "source_sessions": text.source_sessions,
+    "trending_words": text.trending_words,
+    "watch_list_misses": text.watch_list_misses,
+    "blacklist_companions": text.blacklist_companions,
     "watchlist_hits_by_source_hour": text.watchlist_hits_by_source_hour,
     "distinct_words_per_interval_approx": text.distinct_words_per_interval_approx,
     "heavy_hitter_words_approx": text.heavy_hitter_words_approx,
@@ -53,6 +56,7 @@ RECORD_QUERIES: dict[str, Query] = {
     "per_record_sink": records.per_record_sink,
     "redelivery_by_partition_hour": records.redelivery_by_partition_hour,
     "partition_balance": records.partition_balance,
+    "sensor_hourly_summary": records.sensor_hourly_summary,
     "topic_ingest": streams.topic_ingest,
 }
 
@@ -74,6 +78,8 @@ LEDGER_QUERIES: dict[str, Query] = {
     "resume_from_committed": ledger.resume_from_committed,
     "replay_from_offsets": ledger.replay_from_offsets,
     "ledger_count_check": ledger.ledger_count_check,
+    "lag_history": ledger.lag_history,
+    "start_positions": ledger.start_positions,
 }
 
 # Publishing the outbox, and the history of streaming queries.

@@ -20,6 +20,8 @@ from skein.sources.tables import read_table
 LEDGER_KEY = ("group_id", "topic", "partition")
 # Batches per block when a group's ledger rows are scanned in batch order.
 BATCH_BLOCK_BITS = 12
+# Microseconds per block (2^32, about 72 minutes) when they are scanned in time order.
+TIME_BLOCK_BITS = 32
 # Consecutive idle batches, with records waiting, that make a partition stalled.
 STALL_BATCHES = 5
 
@@ -182,6 +184,50 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
                     "log_end_offset", lag.cast("bigint").alias("lag"))
 
 
+def lag_history(spark: SparkSession, root: str) -> DataFrame:
+    """How far every committed batch was behind the log end, by the first snapshot of its
+    partition taken at or after the commit (null where there is none)."""
+    commits = ledger(spark, root).select(*LEDGER_KEY, "batch_id", "until_offset", "committed_at").distinct()
+    ends = (read_table(spark, root, "partition_snapshots").filter(F.col("log_end_offset").isNotNull())
+            .select("topic", F.col("partition").cast("int").alias("partition"), "snapshot_at",
+                    "log_end_offset").distinct())
+    # In reversed time, the next snapshot is a running maximum.
+    before = (-F.unix_micros("snapshot_at")).alias("_t")
+    events = commits.withColumn("_t", -F.unix_micros("committed_at")).unionByName(
+        ends.select("topic", "partition", before, before.alias("_snapshot")), allowMissingColumns=True)
+    seen = prefix_max(events, ["topic", "partition"], "_t", "_snapshot", "_next", inclusive=True,
+                      block_bits=TIME_BLOCK_BITS)
+    rows = (seen.filter(F.col("group_id").isNotNull())
+            .withColumn("snapshot_at", F.timestamp_micros(-F.col("_next")))
+            .join(ends, ["topic", "partition", "snapshot_at"], "left"))
+    behind = F.col("log_end_offset") - F.col("until_offset")
+    return rows.select("group_id", "batch_id", "topic", "partition", "until_offset", "committed_at",
+                       "snapshot_at", "log_end_offset", F.when(behind < 0, 0).otherwise(behind).alias("lag"))
+
+
+def start_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Per group, the partitions to read (``assign``) and where to start each
+    (``starting_offsets``), as the JSON that a topic reader takes.
+
+    A partition starts at the group's committed offset, or at the log start where there is
+    none or the log no longer reaches it.
+    """
+    commits = ledger(spark, root)
+    reachable = F.col("committed").between(F.col("log_start_offset"), F.col("log_end_offset"))
+    start = F.when(reachable, F.col("committed")).otherwise(F.col("log_start_offset"))
+    # Lists hold one entry per partition of a topic, however long the ledger is.
+    per_topic = (group_partitions(spark, root, commits).groupBy("group_id", "topic")
+                 .agg(F.array_sort(F.collect_list(F.struct("partition", start.alias("start")))).alias("parts")))
+    per_group = per_topic.groupBy("group_id").agg(
+        F.array_sort(F.collect_list(F.struct("topic", "parts"))).alias("topics"))
+    assign = "to_json(map_from_arrays(topics.topic, transform(topics, t -> t.parts.partition)))"
+    offsets = ("to_json(map_from_arrays(topics.topic, transform(topics, t -> map_from_arrays("
+               "transform(t.parts, p -> string(p.partition)), t.parts.start))))")
+    return (commits.select("group_id").distinct().join(per_group, "group_id", "left")
+            .select("group_id", F.coalesce(F.expr(assign), F.lit("{}")).alias("assign"),
+                    F.coalesce(F.expr(offsets), F.lit("{}")).alias("starting_offsets")))
+
+
 def backlog_catch_up_batches(spark: SparkSession, root: str,
                              cap: int = BATCH_CAP) -> DataFrame:
     """Per group and partition: records not yet read and the capped batches they need."""

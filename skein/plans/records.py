@@ -6,7 +6,7 @@ delivered twice, and copies are collapsed before anything is counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.text import tokens
@@ -99,6 +99,26 @@ def tombstone_summary(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("deleted_keys", F.lit(0)).alias("deleted_keys")))
 
 
+def _json_number(name: str) -> Column:
+    """The field ``name`` of the parsed value, if it is a number."""
+    kind = F.schema_of_variant(F.try_variant_get("_json", f"$.{name}", "variant"))
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get("_json", f"$.{name}", "double"))
+
+
+def sensor_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor and hour: readings, lowest, highest and mean temperature, and the battery
+    level of the last reading.  Values without a number ``temp`` are no readings."""
+    src = (records(spark, root).filter(F.col("topic") == "sensor-readings")
+           .withColumn("_json", F.try_parse_json(F.try_validate_utf8(F.col("value").cast("string")))))
+    readings = distinct_positions(
+        src.select("topic", "partition", "offset", "key", "timestamp", _json_number("temp").alias("temp"),
+                   _json_number("bat").alias("bat")).filter(F.col("temp").isNotNull()))
+    return (readings.groupBy("key", epoch_floor("timestamp", 3600).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.min("temp").alias("temp_min"),
+                 F.max("temp").alias("temp_max"), F.avg("temp").alias("temp_avg"),
+                 F.max_by("bat", F.struct("timestamp", "partition", "offset")).alias("last_bat")))
+
+
 def late_record_report(spark: SparkSession, root: str) -> DataFrame:
     """Records more than a minute older than the newest earlier offset of their partition."""
     pos = positions(spark, root, "timestamp").withColumn("_ts", F.unix_micros("timestamp"))

@@ -7,9 +7,10 @@ the word-count job counts per 30-second interval, the SQL word-count job per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skein.functions.text import WORD_LIST_3_5, in_word_list
 from skein.functions.text import tokens as tokens_of
 from skein.functions.timebuckets import SECOND, bucket_index, bucket_start, epoch_floor
 from skein.operators.aggregates import distinct_count, prefix_max
@@ -220,6 +221,60 @@ def heavy_hitter_words_approx(spark: SparkSession, root: str) -> DataFrame:
             .select("hour_start", "word", F.col("total").alias("approx_total")))
 
 
+# Occurrences in an hour, and growth of its share, that make a word trend.
+TREND_LEAST = 5
+TREND_GROWTH = 2
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of arrival, the words whose share of all words at least doubled against the
+    hour before.  An hour that follows one without any word has none."""
+    counts = materialize(word_counts(_timed_tokens(spark, root, 3600, "hour_start"), by=["hour_start"]))
+    later = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start")
+    sizes = materialize(counts.groupBy("hour_start").agg(F.sum("total").alias("_n")))
+    hours = sizes.join(sizes.select(later, F.col("_n").alias("_before")), "hour_start")
+    before = counts.select(later, "word", F.col("total").alias("previous_total"))
+    rows = (counts.filter(F.col("total") >= TREND_LEAST).join(checked_broadcast(hours), "hour_start")
+            .join(before, ["hour_start", "word"], "left")
+            .withColumn("previous_total", F.coalesce("previous_total", F.lit(0))))
+    # Shares are compared as products of whole numbers, which do not round.
+    n, m = (F.col(c).cast("decimal(18,0)") for c in ("_n", "_before"))
+    return (rows.filter(F.col("total").cast("decimal(18,0)") * m
+                        >= F.col("previous_total").cast("decimal(18,0)") * n * TREND_GROWTH)
+            .select("hour_start", "word", "total", "previous_total", (F.col("total") / F.col("_n")).alias("share"),
+                    (F.col("previous_total") / F.col("_before")).alias("previous_share")))
+
+
+def _normal_word(word: str) -> Column:
+    """Lower case, without anything but letters, marks and numbers at either end."""
+    other = r"[^\p{L}\p{M}\p{N}]+"
+    return F.lower(F.regexp_replace(word, rf"^{other}|{other}\z", ""))
+
+
+def watch_list_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Words that miss the exact watch list only by letter case or punctuation around them."""
+    listed = read_table(spark, root, "watch_words").select("word").dropna().distinct()
+    by_form = (listed.withColumn("normal", _normal_word("word")).filter(F.col("normal") != "")
+               .groupBy("normal").agg(F.array_sort(F.collect_list("word")).alias("listed_words")))
+    counts = word_counts(explode_tokens(lines(spark, root, "line"), keep=(), with_pos=False))
+    return (counts.withColumn("normal", _normal_word("word")).join(checked_broadcast(by_form), "normal")
+            .join(checked_broadcast(listed), "word", "left_anti")
+            .select("word", "normal", "listed_words", "total"))
+
+
+def blacklist_companions(spark: SparkSession, root: str) -> DataFrame:
+    """Words that share lines with blacklisted words, and how much more often than chance
+    (``lift``).  A word counts once per line."""
+    src = lines(spark, root, "line").select(F.array_distinct(tokens_of("line")).alias("words"))
+    src = src.filter(F.size("words") > 0).withColumn(
+        "hit", F.arrays_overlap("words", F.array(*(F.lit(w) for w in WORD_LIST_3_5))))
+    hit_share = src.agg(F.count_if("hit") / F.count(F.lit(1))).scalar()
+    return (src.select("hit", F.explode("words").alias("word")).filter(~in_word_list("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("hit").alias("hit_lines"))
+            .filter(F.col("hit_lines") > 0)
+            .withColumn("lift", F.col("hit_lines") / F.col("n_lines") / hit_share))
+
+
 def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Label each line: null, empty, blank, oversized, late_client or ok."""
     df = lines(spark, root, "source", "received_at", "sent_at", "line")

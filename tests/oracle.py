@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["topic_records", "topic_partitions", "offset_commits", "text_lines", "watch_words",
-          "outbox_messages", "progress_events"]
+          "outbox_messages", "progress_events", "partition_snapshots"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

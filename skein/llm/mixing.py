@@ -3,6 +3,9 @@
 Iterative proportional fitting (raking): the tokens of each combination of values are scaled
 to one dimension's targets after the other until all of them hold.  The scale becomes the
 probability with which a document of that combination is drawn.
+
+Every value has a target of its own.  A table of few combinations is raked on the driver; a
+larger one stays in Spark, where each step is an aggregate over one dimension.
 """
 
 from __future__ import annotations
@@ -11,12 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.common import materialize
+from skein.operators.common import checked_broadcast, materialize
 
-# Values with a target of their own in each dimension.  Smaller ones share one target, which
-# bounds the table of combinations that is raked on the driver.
-OWN_TARGETS = 100
-OTHER = "(other)"
+# Combinations of values up to which the driver rakes them itself.
+LOCAL_CELLS = 50_000
 
 
 def text_form(text: Column) -> Column:
@@ -70,6 +71,73 @@ def chances(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
     return np.minimum(1, high * weights)
 
 
+def _local_odds(cells: DataFrame, powers: dict[str, float], keep: float,
+                targets: dict[str, dict[str, float]]) -> DataFrame:
+    """The combinations of ``cells`` with the probability ``_p`` of each, found on the driver."""
+    table = cells.toPandas()
+    sizes = table["_n"].to_numpy(float)
+    members, goals = [], []
+    for i, name in enumerate(powers):
+        codes, values = table[f"_{i}"].factorize()
+        present = dict(zip(values, np.bincount(codes, sizes, len(values))))
+        goal = targets.get(name) or tempered(present, powers[name])
+        members.append(codes)
+        goals.append(np.array([goal.get(v, 0.0) for v in values]))
+    weights = rake(sizes, members, goals)
+    table["_p"] = np.where(sizes > 0, chances(sizes, weights, keep), 1.0)
+    return cells.sparkSession.createDataFrame(
+        table.drop(columns="_n"), ", ".join(f"_{i} string" for i in range(len(powers))) + ", _p double")
+
+
+def _spread_odds(cells: DataFrame, powers: dict[str, float], keep: float,
+                 targets: dict[str, dict[str, float]], tolerance: float = 1e-6,
+                 rounds: int = 1_000) -> DataFrame:
+    """``_local_odds`` for any number of combinations.  Also stops when targets that exclude
+    each other keep the shares from coming closer."""
+    goals = []
+    for i, name in enumerate(powers):
+        if targets.get(name):
+            goal = cells.sparkSession.createDataFrame(
+                [(v, float(x)) for v, x in targets[name].items()], f"_{i} string, goal double")
+        else:
+            raised = (cells.groupBy(f"_{i}").agg(F.sum("_n").alias("n")).where("n > 0")
+                      .select(f"_{i}", F.pow("n", F.lit(float(powers[name]))).alias("goal")))
+            total = raised.agg(F.sum("goal")).first()[0] or 1.0
+            goal = raised.withColumn("goal", F.col("goal") / total)
+        goals.append(materialize(goal))
+
+    weighed, before = cells.withColumn("_w", F.lit(1.0)), float("inf")
+    for _ in range(rounds):
+        worst = 0.0
+        for i, goal in enumerate(goals):
+            now = materialize(weighed.groupBy(f"_{i}").agg(F.sum(F.col("_w") * F.col("_n")).alias("now"))
+                              .join(goal, f"_{i}", "left"))
+            total = now.agg(F.sum("now")).first()[0] or 1.0
+            share, target = F.col("now") / total, F.coalesce("goal", F.lit(0.0))
+            off = now.where("now > 0").agg(F.max(F.abs(target - share))).first()[0]
+            worst = max(worst, off or 0.0)
+            factors = now.select(f"_{i}", F.when(share > 0, target / share).otherwise(0.0).alias("_f"))
+            weighed = materialize(weighed.join(checked_broadcast(factors), f"_{i}")
+                                  .withColumn("_w", F.col("_w") * F.col("_f")).drop("_f"))
+        if worst < tolerance or worst > before * (1 - 1e-4):
+            break
+        before = worst
+
+    def drawn(factor: float) -> Column:
+        return F.least(F.lit(1.0), F.lit(factor) * F.col("_w"))
+
+    goal = keep * (weighed.where("_w > 0").agg(F.sum("_n")).first()[0] or 0.0) * (1 - 1e-9)
+    low, high = -1_000.0, 1_000.0
+    while high - low > 1e-9:
+        # One pass tries many factors, so few passes are needed.
+        steps = np.linspace(low, high, 65)
+        sums = weighed.agg(*[F.sum(drawn(2.0 ** x) * F.col("_n")) for x in steps[1:-1]]).first()
+        first = 1 + sum((x or 0.0) < goal for x in sums)
+        low, high = float(steps[first - 1]), float(steps[first])
+    odds = F.when(F.col("_n") > 0, drawn(2.0 ** high)).otherwise(1.0)
+    return materialize(weighed.select(*[f"_{i}" for i in range(len(powers))], odds.alias("_p")))
+
+
 def mix_documents(df: DataFrame, powers: dict[str, float], tokens: Column, keep: float,
                   id_col: str = "doc_id",
                   targets: dict[str, dict[str, float]] | None = None, seed: int = 17) -> DataFrame:
@@ -84,37 +152,11 @@ def mix_documents(df: DataFrame, powers: dict[str, float], tokens: Column, keep:
     Nulls are a value of their own.  Rows without tokens are drawn like the others of their
     combination, and all of them if it has no tokens.  An input column ``mix_probability`` is replaced.
     """
-    names = list(powers)
-    keys = [F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(f"_{i}") for i, c in enumerate(names)]
-    cells = materialize(df.select(*keys, tokens.cast("double").alias("_n"))
-                        .groupBy(*[f"_{i}" for i in range(len(names))]).agg(F.sum("_n").alias("_n")))
-    kept, pooled = [], []
-    for i in range(len(names)):
-        top = (cells.groupBy(f"_{i}").agg(F.sum("_n").alias("n")).orderBy(F.desc("n"), f"_{i}")
-               .limit(OWN_TARGETS).collect())
-        kept.append([r[0] for r in top])
-        pooled.append(F.when(F.col(f"_{i}").isin(kept[i]), F.col(f"_{i}")).otherwise(OTHER).alias(f"_{i}"))
-    table = cells.select(*pooled, "_n").groupBy(*[f"_{i}" for i in range(len(names))]).agg(
-        F.coalesce(F.sum("_n"), F.lit(0.0)).alias("_n")).toPandas()
-
-    sizes = table["_n"].to_numpy(float)
-    members, goals = [], []
-    for i, name in enumerate(names):
-        codes, values = table[f"_{i}"].factorize()
-        present = dict(zip(values, np.bincount(codes, sizes, len(values))))
-        goal = (targets or {}).get(name) or tempered(present, powers[name])
-        members.append(codes)
-        goals.append(np.array([goal.get(v, 0.0) for v in values]))
-    weights = rake(sizes, members, goals)
-    table["_p"] = np.where(sizes > 0, chances(sizes, weights, keep), 1.0)
-
-    odds = df.sparkSession.createDataFrame(
-        table.drop(columns="_n"), ", ".join(f"_{i} string" for i in range(len(names))) + ", _p double")
+    keys = {f"_{i}": F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for i, c in enumerate(powers)}
+    cells = materialize(df.select(*[k.alias(i) for i, k in keys.items()], tokens.cast("double").alias("_n"))
+                        .groupBy(*keys).agg(F.coalesce(F.sum("_n"), F.lit(0.0)).alias("_n")))
+    find = _local_odds if cells.count() <= LOCAL_CELLS else _spread_odds
+    odds = find(cells, powers, keep, targets or {})
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    keyed = df.drop("mix_probability").withColumns({
-        f"_{i}": F.when((k := F.coalesce(F.col(c).cast("string"), F.lit("(none)"))).isin(kept[i]), k)
-        .otherwise(OTHER) for i, c in enumerate(names)})
-    # At most (OWN_TARGETS + 1) ** dimensions rows, and never more than there are combinations.
-    return (keyed.join(F.broadcast(odds), [f"_{i}" for i in range(len(names))])
-            .where(draw < F.col("_p")).withColumnRenamed("_p", "mix_probability")
-            .drop(*[f"_{i}" for i in range(len(names))]))
+    return (df.drop("mix_probability").withColumns(keys).join(checked_broadcast(odds), list(keys))
+            .where(draw < F.col("_p")).withColumnRenamed("_p", "mix_probability").drop(*keys))

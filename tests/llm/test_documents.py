@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skein.llm import byte_bpe, chunks, edit_fingerprints, queries, token_counts
+from skein.llm import byte_bpe, chunks, edit_fingerprints, mixing, queries, token_counts
 from skein.llm.hilbert_shards import add_shards, hilbert_index, write_shards
 from skein.llm.license_scan import scan_licenses
 from skein.llm.license_texts import MIT
@@ -214,6 +214,28 @@ def test_mixed_sample_evens_out_sources(spark, empty):
     assert mix_documents(empty, {"source": 0.5}, F.lit(1), 0.5).count() == 0
 
 
+def test_every_source_has_its_own_target(spark):
+    frame = spark.range(9_000).select(F.col("id").alias("doc_id"), (F.col("id") % 300).alias("source"))
+    drawn = mix_documents(frame, {"source": 0.7}, F.lit(10), 0.8).agg(
+        F.min("mix_probability"), F.max("mix_probability"), F.countDistinct("source")).first()
+    assert drawn[0] == pytest.approx(0.8) and drawn[1] == pytest.approx(0.8) and drawn[2] == 300
+    named = mix_documents(frame, {"source": 1.0}, F.lit(10), 1.0, targets={"source": {"7": 0.5, "299": 0.5}})
+    assert {r.source: r["count"] for r in named.groupBy("source").count().collect()} == {7: 30, 299: 30}
+
+
+def test_raking_in_spark_equals_raking_on_the_driver(spark, monkeypatch):
+    frame = spark.range(3_000).select(
+        F.col("id").alias("doc_id"), F.floor(F.sqrt("id")).alias("source"),
+        F.when(F.col("id") % 7 > 1, "en").when(F.col("id") % 7 == 1, "de").alias("lang"))
+    found = []
+    for local_cells in (mixing.LOCAL_CELLS, 0):
+        monkeypatch.setattr(mixing, "LOCAL_CELLS", local_cells)
+        drawn = mix_documents(frame, {"source": 0.5, "lang": 0.3}, F.col("doc_id") % 50, 0.6)
+        found.append({r.doc_id: r.mix_probability for r in drawn.collect()})
+    assert found[0].keys() == found[1].keys()
+    assert all(found[1][i] == pytest.approx(p, rel=1e-4) for i, p in found[0].items())
+
+
 def test_ordinal_fit_orders_thresholds():
     rng = np.random.default_rng(2)
     x = rng.normal(size=3_000)

@@ -56,6 +56,7 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                .groupBy("digest", "length").agg(F.min("license").alias("license")))
     # One entry per licence text that the caller lists, so this stays small.
     listed = digests.collect()
+    digests = session.createDataFrame(listed, digests.schema)
     by_digest = F.create_map(*[F.lit(x) for r in listed for x in (r["digest"], r["license"])])
     lengths = [r["length"] for r in listed]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skein.llm import byte_bpe, chunks, edit_fingerprints, mixing, queries, token_counts
 from skein.llm.hilbert_shards import add_shards, hilbert_index, write_shards
 from skein.llm.license_scan import scan_licenses
-from skein.llm.license_texts import MIT
+from skein.llm.license_texts import BSD_3, MIT
 from skein.llm.mixing import mix_documents, rake
 from skein.llm.ngram_join import ngram_components
 from skein.llm.suffix_repeats import remove_repeats
@@ -193,6 +193,21 @@ def test_licenses(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_full_license_texts_under_any_heading(spark):
+    folder = os.path.join(os.path.dirname(edit_fingerprints.__file__), "licenses")
+    texts = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as f:
+            texts[f.read()] = name.removesuffix(".txt")
+    body = MIT.split("\n", 1)[1]
+    texts |= {body: "MIT", "The MIT License (MIT)\n" + body: "MIT", BSD_3: "BSD-3-Clause"}
+    apache = next(t for t, name in texts.items() if name == "Apache-2.0")
+    texts["Apache License 2.0\n" + apache[apache.index("TERMS"):apache.index("APPENDIX")]] = "Apache-2.0"
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = {r.doc_id: r.license for r in scan_licenses(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values()) and len(texts) == 11
+
+
 def test_raking_meets_all_shares():
     rng = np.random.default_rng(1)
     tokens = rng.random(24) * 100

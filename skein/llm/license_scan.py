@@ -20,7 +20,12 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "whilst": "while", "wilful": "willful",
     "fulfil": "fulfill", "centre": "center", "programme": "program",
 }
-_COPYRIGHT_LINE = r"^(copyright (c|year|[12][0-9]{3})|c (year|[12][0-9]{3}))( |$)|^all rights reserved$"
+# Words after "copyright" that belong to a licence's own sentences, wherever its lines break.
+_PROSE = ("notices?|holders?|owners?|ownership|laws?|licenses?|patents?|statements?|disclaimers?|lines?|"
+          "interests?|permissions?|treaty|doctrines|protection|infringement|the (software|library)|and|or|of|"
+          "on|in|is|are|if|also|like|those|resulting")
+_COPYRIGHT_LINE = (rf"^(portions )?(copyright (?!({_PROSE})( |$))|c (year|[12][0-9]{{3}})( |$))"
+                   "|^all rights reserved$")
 
 
 def canonical_lines(text: Column) -> Column:

@@ -208,6 +208,17 @@ def test_full_license_texts_under_any_heading(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values()) and len(texts) == 11
 
 
+def test_copyright_lines_do_not_count(spark):
+    body = MIT.split("<holder>\n", 1)[1]
+    lines = ["Copyright Jane Roe 2020", "Copyright Joyent, Inc. and other Node contributors",
+             "Portions Copyright (c) 2019 X", "Copyright The Example Authors"]
+    wrapped = body.replace("above copyright notice", "above\ncopyright notice").replace(
+        "OR COPYRIGHT HOLDERS", "OR\nCOPYRIGHT HOLDERS")
+    texts = [f"MIT License\n\n{line}\n{body}" for line in lines] + [wrapped]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.license for r in scan_licenses(frame).collect()] == ["MIT"] * 5
+
+
 def test_raking_meets_all_shares():
     rng = np.random.default_rng(1)
     tokens = rng.random(24) * 100

@@ -302,6 +302,35 @@ def test_fingerprints_follow_edits(docs, rows, empty):
     assert edit_fingerprints.add_fingerprints(empty).count() == 0
 
 
+def test_text_likeness_matches_a_plain_distance_table():
+    rng = random.Random(6)
+    for _ in range(200):
+        x, y = ("".join(rng.choices("abc", k=rng.randrange(12))) for _ in "xy")
+        row = list(range(len(y) + 1))
+        for i, c in enumerate(x, 1):
+            corner, row[0] = row[0], i
+            for j, d in enumerate(y, 1):
+                corner, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, corner + (c != d))
+        want = 1 - row[-1] / max(len(x), len(y), 1)
+        assert edit_fingerprints.text_likeness(x, y) == pytest.approx(want)
+        assert edit_fingerprints.text_likeness(x, y, 0.6) == pytest.approx(want if want >= 0.6 - 1e-9 else 0)
+    x, y = ("".join(rng.choices("abcdefgh ", k=3_000)) for _ in "xy")
+    assert edit_fingerprints.text_likeness(x, y, 0.8) == 0 < edit_fingerprints.text_likeness(x, y)
+
+
+def test_edited_copies_are_found_at_the_default_threshold(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ", k=2_000)) for _ in range(20)]
+    cuts = [(at, n) for at in (0, 60, 1_000, 1_950) for n in (1, 5, 30)]
+    edited = [t[:at] + t[at + n:] for at, n in cuts for t in texts]
+    rows = list(enumerate([*texts, *edited, "ab", "ab", "cd"]))
+    marked = edit_fingerprints.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    pairs = {(r.a, r.b) for r in edit_fingerprints.edited_copies(marked).collect()}
+    short = len(rows) - 3
+    assert {(i % 20, i) for i in range(20, short)} | {(short, short + 1)} <= pairs
+    assert all(a % 20 == b % 20 for a, b in pairs if b < short) and (short, short + 2) not in pairs
+
+
 def test_next_document_wraps_around(docs, rows, empty):
     want = {r[0]: n[1] for r, n in zip(rows, rows[1:] + rows[:1])}
     for size in (5, 1_000):

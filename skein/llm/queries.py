@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.byte_bpe import round_trip
-from skein.llm.edit_fingerprints import add_fingerprints, fingerprint_likeness, with_next
+from skein.llm.edit_fingerprints import (add_fingerprints, edited_classes, fingerprint_likeness,
+                                          with_next)
 from skein.llm.hilbert_shards import add_shards
 from skein.llm.license_scan import scan_licenses
 from skein.llm.mixing import mix_documents, text_form
@@ -17,6 +18,7 @@ from skein.llm.suffix_repeats import remove_repeats
 from skein.llm.token_counts import count_tokens
 from skein.llm.toxicity import add_severity, fit_severity
 from skein.llm.vector_forest import nearest_vectors
+from skein.operators.common import checked_broadcast, materialize
 from skein.sources.tables import read_table
 
 
@@ -100,7 +102,8 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half comes from the next one,
-    with how alike the document is to that copy and to the next document."""
+    with how alike the document is to that copy and to the next document, and the class of edited
+    copies that the document belongs to."""
     documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(add_fingerprints(documents), "doc_id", ["text", "fingerprint"], ids=documents)
     n = F.length("text")
@@ -109,10 +112,12 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     copies = add_fingerprints(pairs.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint",
                                            "next_fingerprint", edited.alias("edited")),
                               "edited", "edited_fingerprint")
-    return copies.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+    classes = checked_broadcast(materialize(edited_classes(add_fingerprints(documents))))
+    return copies.join(classes, "doc_id", "left").select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                          "edited_fingerprint",
                          fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"))
+                         fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"),
+                         F.coalesce("copy_class", "doc_id").alias("copy_class"))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -331,6 +331,17 @@ def test_edited_copies_are_found_at_the_default_threshold(spark):
     assert all(a % 20 == b % 20 for a, b in pairs if b < short) and (short, short + 2) not in pairs
 
 
+def test_copies_between_shared_header_and_footer_are_one_class(spark):
+    rng = random.Random(8)
+    header, footer = ("".join(rng.choices("abcdefgh ", k=1_000)) for _ in range(2))
+    bodies = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(30)]
+    edited = [b[:185] + b[215:] for b in bodies]
+    rows = list(enumerate(header + b + footer for b in [*bodies, *edited]))
+    marked = edit_fingerprints.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r.copy_class for r in edit_fingerprints.edited_classes(marked, least=0.95).collect()}
+    assert got == {i: i % 30 for i in range(60)}
+
+
 def test_next_document_wraps_around(docs, rows, empty):
     want = {r[0]: n[1] for r, n in zip(rows, rows[1:] + rows[:1])}
     for size in (5, 1_000):

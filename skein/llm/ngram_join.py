@@ -28,7 +28,8 @@ from skein.llm.components import connected_components
 from skein.llm.words import byte_slices, column, shingle_sets
 from skein.operators.common import checked_broadcast, materialize
 
-# Prefix shingles that two similar sets must share; longer prefixes make up for it.
+# Prefix shingles that two similar sets must share, or all that they need to share if those
+# are fewer; longer prefixes make up for it.
 SHARED = 3
 # Shingles ranked by how common they are.  All others count as rare; the order decides how
 # much is compared, never what is found.
@@ -191,8 +192,8 @@ def ngram_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                       for c in ("g", "n", "i", "sign", "low", "high"))) for s in "ab")
     apart = ~((F.col("lowa") == F.col("highb")) & (F.col("higha") == F.col("lowb")))
     pairs = (x.join(y, (x["shingle"] == y["shingle"]) & (F.col("ga") < F.col("gb")) & apart & _near(percent))
-             .groupBy("ga", "gb").agg(F.count(F.lit(1)).alias("c")).where(f"c >= {SHARED}")
-             .select("ga", "gb"))
+             .groupBy("ga", "gb").agg(F.count(F.lit(1)).alias("c"), F.min(_needed(percent)).alias("needed"))
+             .where(f"c >= least({SHARED}, needed)").select("ga", "gb"))
     within = spread.where("low != high").select(F.col("g").alias("ga"), F.col("g").alias("gb"))
     left, right = (labels.select(*(F.col(c).alias(c + s) for c in ("g", "doc", "label")))
                    for s in "ab")

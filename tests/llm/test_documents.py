@@ -93,6 +93,13 @@ def test_similar_documents_with_null_and_repeated_ids(spark, empty):
     assert ngram_components(empty).count() == 0
 
 
+def test_short_similar_texts_that_share_two_shingles(spark):
+    frame = spark.createDataFrame([(1, "kiwi fig plum"), (2, "kiwi fig plum pear"), (3, "fig pear kiwi")],
+                                  "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_components(frame, words=2, percent=60).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+
+
 def removed(rows, size):
     words = {r[0]: WORD.findall(r[1] or "") for r in rows}
     first = {}

@@ -14,10 +14,13 @@ from skein.llm.hilbert_shards import add_shards
 from skein.llm.license_scan import scan_licenses
 from skein.llm.mixing import mix_documents, text_form
 from skein.llm.ngram_join import ngram_components
+from skein.llm.ranked_search import best_documents
 from skein.llm.suffix_repeats import remove_repeats
 from skein.llm.token_counts import count_tokens
 from skein.llm.toxicity import add_severity, fit_severity
+from skein.llm.url_filter import judge_urls
 from skein.llm.vector_forest import nearest_vectors
+from skein.llm.whitening import whitened_rows
 from skein.operators.common import checked_broadcast, materialize
 from skein.sources.tables import read_table
 
@@ -30,6 +33,9 @@ TOKEN_LIMIT = 1024
 MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 1.0}
 # Share of all tokens that the mix draws.
 MIX_KEEP = 0.8
+# Parts of the web whose pages are taken or left out whatever their addresses say.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/"))
 
 
 def tokenizer_path(name: str) -> str:
@@ -123,3 +129,19 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences that every document is, or names in a line of its own."""
     return scan_licenses(read_table(spark, root, "documents"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take or leave out every page, judged by its address alone."""
+    judged = judge_urls(read_table(spark, root, "pages").select("page_id", "url"), rules=URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "hits")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the four directions in which the vectors differ most, scaled to variance 1."""
+    return whitened_rows(read_table(spark, root, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -15,8 +15,7 @@ may arrive in any order and at any delay.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,35 +24,17 @@ from skein.functions.text import WORD_LIST_3_5, in_word_list, tokens
 from skein.functions.timebuckets import bucket_index, epoch_floor
 from skein.operators.common import prefix_sum
 from skein.operators.words import explode_tokens, top_words
+from skein.streaming.once import folder_names, path_exists, unseen
 from skein.streaming.runner import DRAIN, run_foreach_batch
 
 log = logging.getLogger("skein.streaming.words")
 
-_SEEN = "line_id long, batch_id long, hour long"
 
-
-@contextmanager
-def new_lines(batch: DataFrame, job_dir: str, batch_id: int) -> Iterator[DataFrame]:
-    """The lines of a micro-batch that no earlier one counted, each once; null ids are all new.
-
-    Their ids are stored when the block ends without an error.  A re-run micro-batch ignores
-    what it stored itself, so it finds the same lines.
-    """
-    spark, path = batch.sparkSession, f"{job_dir}/seen"
-    hour = F.floor(F.unix_seconds("received_at") / 3600).cast("long")
-    lines = batch.dropDuplicates(["line_id", "received_at"]).withColumn("hour", hour)
-    if _path_exists(spark, path):
-        hours = [r.hour for r in lines.select("hour").distinct().collect()]
-        seen = spark.read.schema(_SEEN).parquet(path).filter(
-            (F.col("batch_id") < batch_id) & F.col("hour").isin(hours))
-        lines = lines.join(seen.select("line_id", "hour"), ["line_id", "hour"], "left_anti")
-    lines = lines.persist()
-    try:
-        yield lines.drop("hour")
-        (lines.select("line_id", "hour").write.mode("overwrite").partitionBy("hour")
-         .parquet(f"{path}/batch_id={batch_id}"))
-    finally:
-        lines.unpersist()
+def new_lines(batch: DataFrame, job_dir: str, batch_id: int, *more: str) -> AbstractContextManager[DataFrame]:
+    """The lines of a micro-batch that no earlier one counted, each once: line_id, received_at,
+    line and the columns ``more``.  See ``once.unseen``."""
+    return unseen(batch.select("line_id", "received_at", "line", *more), f"{job_dir}/seen", batch_id,
+                  ["line_id"], F.floor(F.unix_seconds("received_at") / 3600))
 
 
 def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
@@ -94,21 +75,16 @@ def run_interval_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                              trigger, wait)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _summed(spark: SparkSession, job_dir: str, keys: list[str]) -> DataFrame:
-    """Partial counts summed per ``keys``: the latest compacted totals plus the
-    partials of later micro-batches."""
+    """Partial counts summed per ``keys``: the latest complete version of the compacted totals
+    plus the partials of later micro-batches."""
     partials = spark.read.parquet(f"{job_dir}/partials")
     parts = partials.select(*keys, "total")
-    if _path_exists(spark, f"{job_dir}/totals"):
-        totals = spark.read.parquet(f"{job_dir}/totals")
-        upto = totals.agg(F.max("upto")).first()[0]
-        parts = (totals.filter(F.col("upto") == upto).select(*keys, "total")
+    done = [int(name.removeprefix("upto=")) for name in folder_names(spark, f"{job_dir}/totals")
+            if path_exists(spark, f"{job_dir}/totals/{name}/_SUCCESS")]
+    if done:
+        upto = max(done)
+        parts = (spark.read.parquet(f"{job_dir}/totals/upto={upto}").select(*keys, "total")
                  .unionByName(partials.filter(F.col("batch_id") > upto).select(*keys, "total")))
     return parts.groupBy(*keys).agg(F.sum("total").cast("bigint").alias("total"))
 

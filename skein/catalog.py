@@ -35,6 +35,8 @@ TEXT_QUERIES: dict[str, Query] = {
     "line_validation": text.line_validation,
     "watch_list_audit": text.watch_list_audit,
     "custom_batch_sql": streams.custom_batch_sql,
+    "relay_traffic_report": streams.relay_traffic_report,
+    "blacklist_totals_by_word": streams.blacklist_totals_by_word,
 }
 
 # Decoding, copies, keyed tables and layout of the topic record archive.
@@ -58,6 +60,8 @@ RECORD_QUERIES: dict[str, Query] = {
     "partition_balance": records.partition_balance,
     "sensor_hourly_summary": records.sensor_hourly_summary,
     "topic_ingest": streams.topic_ingest,
+    "payment_totals_by_hour": streams.payment_totals_by_hour,
+    "record_archive": streams.record_archive,
 }
 
 # Capped batches and the offset ledger.

@@ -15,6 +15,7 @@ may arrive in any order and at any delay.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import WORD_LIST_3_5, in_word_list, tokens
 from skein.functions.timebuckets import bucket_index, epoch_floor
-from skein.operators.common import prefix_sum
+from skein.operators.common import checked_broadcast, prefix_sum
 from skein.operators.words import explode_tokens, top_words
 from skein.streaming.once import folder_names, path_exists, unseen
 from skein.streaming.runner import DRAIN, run_foreach_batch
@@ -187,6 +188,61 @@ def read_batch_sql(spark: SparkSession, job_dir: str) -> DataFrame:
     return spark.read.parquet(f"{job_dir}/results")
 
 
+def run_watched_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
+                           watch_words: Callable[[], DataFrame], batch_seconds: int = 10,
+                           trigger: dict | None = None, wait: bool = True):
+    """Count words per arrival batch, flagged by the watch list as it stood when a line was sent.
+
+    ``watch_words`` returns the list (word, added_at) and is called for every micro-batch, so
+    entries made while the job runs take effect without a restart.  A word is listed from its
+    earliest ``added_at`` on.  A late line is judged by the list of its own time; a line without
+    ``sent_at`` by that of its arrival.  An entry must be on the list before lines sent after it
+    are counted, since stored counts are not judged again.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        listed = checked_broadcast(watch_words().filter("word IS NOT NULL").groupBy("word")
+                                   .agg(F.min("added_at").alias("listed_at")))
+        with new_lines(batch, job_dir, batch_id, "sent_at") as fresh:
+            src = fresh.select(epoch_floor("received_at", batch_seconds).alias("batch_start"),
+                               F.coalesce("sent_at", "received_at").alias("sent"), "line")
+            words = explode_tokens(src, keep=("batch_start", "sent"), with_pos=False).join(listed, "word", "left")
+            flag = F.coalesce(F.col("listed_at") <= F.col("sent"), F.lit(False))
+            _write_partial(words.groupBy("batch_start", "word", flag.alias("blackListed"))
+                           .agg(F.count(F.lit(1)).alias("total")), f"{job_dir}/partials", batch_id)
+
+    return run_foreach_batch(lines, per_batch, f"{job_dir}/checkpoint", "watched_word_count", trigger, wait)
+
+
+def run_blacklist_totals(spark: SparkSession, lines: DataFrame, job_dir: str,
+                         watch: tuple[str, ...] = WORD_LIST_3_5, delay: str = "6 hours",
+                         trigger: dict | None = None, wait: bool = True):
+    """Running total of each blacklisted word, kept as state of the streaming query.
+
+    Every micro-batch writes only the totals that it changed, and a restart goes on from the
+    state in the checkpoint.  A line delivered again counts once if the copy arrives within
+    ``delay``, in stream time; the state of older lines is dropped.
+    """
+    hits = (lines.select("line_id", "received_at", "line").withWatermark("received_at", delay)
+            .dropDuplicatesWithinWatermark(["line_id"])
+            .select(F.explode(tokens("line")).alias("word")).filter(in_word_list("word", watch)))
+
+    def per_batch(changed: DataFrame, batch_id: int) -> None:
+        _write_partial(changed, f"{job_dir}/changes", batch_id)
+
+    query = (hits.groupBy("word").agg(F.count(F.lit(1)).alias("total")).writeStream.outputMode("update")
+             .queryName("blacklist_totals").option("checkpointLocation", f"{job_dir}/checkpoint")
+             .foreachBatch(per_batch).trigger(**(trigger or DRAIN)).start())
+    if wait:
+        query.awaitTermination()
+    return query
+
+
+def read_blacklist_totals(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The newest total of every blacklisted word that has occurred."""
+    return (spark.read.schema("word string, total long, batch_id long").parquet(f"{job_dir}/changes")
+            .groupBy("word").agg(F.max_by("total", "batch_id").alias("total")))
+
+
 def run_event_time_word_count(spark: SparkSession, lines: DataFrame, job_dir: str,
                               window_seconds: int = 60, delay: str = "10 minutes",
                               trigger: dict | None = None) -> None:

@@ -3,6 +3,8 @@ top-k cut before the shuffle, filters and projections pushed into the scan."""
 
 from skein.operators.common import checked_broadcast
 from skein.plans import records, text
+from skein.sources.tables import read_table
+from skein.streaming.word_jobs import new_lines
 
 
 def _plan(df) -> str:
@@ -50,3 +52,8 @@ def test_broadcast_check_handles_nulls_nested_values_and_empty_sides(spark):
     assert checked_broadcast(long_text, max_bytes=10_000) is long_text
     empty = spark.createDataFrame([], "w string")
     assert checked_broadcast(empty) is not empty
+
+
+def test_copies_of_lines_are_dropped_without_a_sort(spark, small, scratch):
+    with new_lines(read_table(spark, small, "text_lines"), scratch, 0) as fresh:
+        assert "HashAggregate" in _plan(fresh) and "SortAggregate" not in _plan(fresh)

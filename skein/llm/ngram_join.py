@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
-from skein.llm.words import byte_slices, column, shingle_sets
+from skein.llm.words import byte_slices, column, shingle_sets, tidy
 from skein.operators.common import checked_broadcast, materialize
 
 # Prefix shingles that two similar sets must share, or all that they need to share if those
@@ -34,7 +34,7 @@ SHARED = 3
 # Shingles ranked by how common they are.  All others count as rare; the order decides how
 # much is compared, never what is found.
 RANKED = 1 << 17
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def _common_shingles(k: int):
@@ -54,7 +54,7 @@ def _common_shingles(k: int):
 
 def _rank_common(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles of the whole collection, sorted by value, and their ranks."""
-    counts = (texts.mapInArrow(_common_shingles(k), "shingle long, n long")
+    counts = (texts.mapInArrow(tidy(_common_shingles(k)), "shingle long, n long")
               .groupBy("shingle").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "shingle").limit(RANKED).toArrow())
     values = counts["shingle"].to_numpy().view(np.uint64)
@@ -135,7 +135,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFr
     rows = (pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b"))
     return materialize(rows.select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_verify(k, percent), "a long, b long").distinct())
+                       .mapInArrow(tidy(_verify(k, percent)), "a long, b long").distinct())
 
 
 def ngram_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -156,7 +156,7 @@ def ngram_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ranks = session.sparkContext.broadcast(_rank_common(docs.select("text"), words))
     # Prefixes are written here once; from now on, a row's number stands for its prefix.
     sets = materialize(docs.mapInArrow(
-        _prefixes(words, percent, ranks),
+        tidy(_prefixes(words, percent, ranks)),
         "doc long, n long, digest binary, sign long, prefix_key binary, prefix array<long>")
         .withColumn("row", F.monotonically_increasing_id()))
     classes = materialize(sets.where("n > 0").groupBy("n", "digest", "sign", "prefix_key").agg(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.words import byte_slices, column, find_words, gram_hashes
+from skein.llm.words import byte_slices, column, find_words, gram_hashes, tidy
 from skein.operators.common import checked_broadcast, materialize
 
 # ``place`` holds the start and, above 32 bits, the number of windows (0 for a leaf).  What
@@ -152,11 +152,11 @@ def repeated_spans(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          .select("doc").distinct())
     docs = (docs.join(checked_broadcast(copies.withColumn("copy", F.lit(True))), "doc", "left")
             .withColumn("copy", F.coalesce("copy", F.lit(False))))
-    leaves = docs.mapInArrow(_suffixes("doc", "text", min_words), _LEAF)
+    leaves = docs.mapInArrow(tidy(_suffixes("doc", "text", min_words)), _LEAF)
     windows = (leaves.repartition("prefix").sortWithinPartitions("prefix", "doc")
-               .mapInArrow(_repeats, "doc long, start int, n int"))
+               .mapInArrow(tidy(_repeats), "doc long, start int, n int"))
     return (windows.repartition("doc").sortWithinPartitions("doc", "start")
-            .mapInArrow(_merge(min_words), "doc long, start int, n_words int"))
+            .mapInArrow(tidy(_merge(min_words)), "doc long, start int, n_words int"))
 
 
 def _cut(text_col: str):
@@ -203,5 +203,5 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   .alias("removed_spans")))
     joined = clean.join(checked_broadcast(spans), F.col(id_col) == F.col("_doc"), "left").drop("_doc")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema)
-    return joined.mapInArrow(_cut(text_col),
+    return joined.mapInArrow(tidy(_cut(text_col)),
                              f"{fields}, kept_text string, n_words long, n_removed long")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.words import byte_slices, column
+from skein.llm.words import byte_slices, column, tidy
 from skein.operators.common import materialize
 
 # Labelled documents that a model is fitted on, and words that it may weigh.
@@ -114,7 +114,7 @@ def fit_severity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     texts = (df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
              .join(F.broadcast(known), "_id").select("_id", "_text", "toxic"))
     words = materialize(texts.select(F.col("_id").cast("long"), "_text").mapInArrow(
-        _word_counts, "row long, word string, n long").join(
+        tidy(_word_counts), "row long, word string, n long").join(
         F.broadcast(known.withColumnRenamed("_id", "row")), "row"))
     kinds = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     clean, toxic = kinds.get(0, 0), kinds.get(1, 0)
@@ -162,4 +162,4 @@ def add_severity(df: DataFrame, model: SeverityModel, text_col: str = "text") ->
     clean = df.drop("severity")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in clean.schema)
     shared = df.sparkSession.sparkContext.broadcast(model)
-    return clean.mapInArrow(_score(text_col, shared), f"{fields}, severity double")
+    return clean.mapInArrow(tidy(_score(text_col, shared)), f"{fields}, severity double")

@@ -62,6 +62,8 @@ RECORD_QUERIES: dict[str, Query] = {
     "topic_ingest": streams.topic_ingest,
     "payment_totals_by_hour": streams.payment_totals_by_hour,
     "record_archive": streams.record_archive,
+    "exports_after_revoke": streams.exports_after_revoke,
+    "topic_field_report": records.topic_field_report,
 }
 
 # Capped batches and the offset ledger.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.json_values import json_object, json_type
 from skein.functions.text import tokens
 from skein.functions.timebuckets import SECOND, epoch_floor
 from skein.operators.aggregates import distinct_count, prefix_max
@@ -301,3 +302,27 @@ def partition_balance(spark: SparkSession, root: str) -> DataFrame:
         F.avg("_n").alias("mean_records"),
         (F.max("_n") / F.sum("_n")).alias("max_share"),
         (F.max("_n") / F.avg("_n")).alias("max_to_mean"))
+
+
+def topic_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """JSON fields that the values of each topic hold: their types, how many of the readable
+    records have them, and when they were first and last used.
+
+    A value counts if it is one JSON object that holds no name twice.  Only names and types are
+    shuffled, not values.
+    """
+    held = records(spark, root).filter("value IS NOT NULL")
+    read = held.select("topic", "partition", "offset", "timestamp", json_object("value").alias("v"))
+    fields = (read.filter("v IS NOT NULL")
+              .lateralJoin(spark.tvf.variant_explode_outer(F.col("v").outer()))
+              .select("topic", "partition", "offset", "timestamp", "pos", F.col("key").alias("field"),
+                      json_type(F.col("value")).alias("type")).distinct())
+    found = materialize(fields.groupBy("topic", "field").agg(
+        F.sort_array(F.collect_set("type")).alias("types"), F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("firsts"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+    # Every readable record has one first field, or none at all.
+    readable = found.groupBy("topic").agg(F.sum("firsts").alias("readable"))
+    return (found.filter("field IS NOT NULL").join(readable, "topic")
+            .select("topic", "field", "types", "n_records", (F.col("n_records") / F.col("readable")).alias("share"),
+                    "first_seen", "last_seen"))

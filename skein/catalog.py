@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skein.plans import ledger, outbox, progress, records, streams, text
+from skein.plans import ledger, migration, outbox, progress, records, streams, text
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -64,6 +64,7 @@ RECORD_QUERIES: dict[str, Query] = {
     "record_archive": streams.record_archive,
     "exports_after_revoke": streams.exports_after_revoke,
     "topic_field_report": records.topic_field_report,
+    "topic_repartition": migration.topic_repartition,
 }
 
 # Capped batches and the offset ledger.

@@ -5,7 +5,7 @@ from skein.catalog import QUERIES
 
 
 def test_catalog_names_are_unique_and_callable():
-    assert len(QUERIES) == 77
+    assert len(QUERIES) == 78
     assert all(callable(f) for f in QUERIES.values())
 
 

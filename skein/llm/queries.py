@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.byte_bpe import round_trip
-from skein.llm.edit_fingerprints import (add_fingerprints, edited_classes, fingerprint_likeness,
-                                          with_next)
+from skein.llm.edit_fingerprints import crossed_with_next, edited_classes
 from skein.llm.hilbert_shards import add_shards
 from skein.llm.license_scan import scan_licenses
 from skein.llm.mixing import mix_documents, text_form
@@ -110,20 +109,10 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose second half comes from the next one,
     with how alike the document is to that copy and to the next document, and the class of edited
     copies that the document belongs to."""
-    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(add_fingerprints(documents), "doc_id", ["text", "fingerprint"], ids=documents)
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    copies = add_fingerprints(pairs.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint",
-                                           "next_fingerprint", edited.alias("edited")),
-                              "edited", "edited_fingerprint")
-    classes = checked_broadcast(materialize(edited_classes(add_fingerprints(documents))))
-    return copies.join(classes, "doc_id", "left").select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                         "edited_fingerprint",
-                         fingerprint_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         fingerprint_likeness("fingerprint", "next_fingerprint").alias("near_next"),
-                         F.coalesce("copy_class", "doc_id").alias("copy_class"))
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    classes = checked_broadcast(materialize(edited_classes(documents)))
+    return (crossed_with_next(documents).join(classes, "doc_id", "left")
+            .withColumn("copy_class", F.coalesce("copy_class", "doc_id")))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

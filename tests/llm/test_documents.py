@@ -303,7 +303,7 @@ def test_fingerprints_follow_edits(docs, rows, empty):
     for r in marked.collect():
         by_text.setdefault(r.text or "", set()).add(r.fingerprint)
     assert all(len(x) == 1 for x in by_text.values())
-    pairs = {(r.a, r.b) for r in edit_fingerprints.edited_copies(marked, least=0.95).collect()}
+    pairs = {(r.a, r.b) for r in edit_fingerprints.edited_copies(docs, least=0.95).collect()}
     same = [r[0] for r in rows if r[1] == "x " * 5000]
     assert len(same) == 1 and all(a < b for a, b in pairs) and pairs
     assert edit_fingerprints.add_fingerprints(empty).count() == 0
@@ -325,14 +325,39 @@ def test_text_likeness_matches_a_plain_distance_table():
     assert edit_fingerprints.text_likeness(x, y, 0.8) == 0 < edit_fingerprints.text_likeness(x, y)
 
 
+def test_long_texts_are_compared_in_parts():
+    rng = random.Random(9)
+    x = "".join(rng.choices("abcdefgh ", k=2_000_000))
+    y = "".join(x[at:at + 9_990] + "#" for at in range(0, len(x), 10_000))
+    assert edit_fingerprints.text_likeness(x, y, 0.8) == pytest.approx(1 - 200 * 10 / len(x), abs=1e-4)
+    assert edit_fingerprints.text_likeness(x, x[::-1], 0.8) == 0
+    x = "one line, again and again\n" * 4_000
+    y = x[:30_000] + "#" + x[30_000:70_000] + "#" + x[70_000:]
+    assert edit_fingerprints.text_likeness(x, y) == pytest.approx(1 - 2 / len(y))
+
+
+def test_document_crossed_with_the_next(docs, rows, empty):
+    got = {r.doc_id: r for r in edit_fingerprints.crossed_with_next(docs).collect()}
+    texts = {r[0]: r[1] or "" for r in rows}
+    for (one, *_), (other, *_) in zip(rows, rows[1:] + rows[:1]):
+        text, half, r = texts[one], len(texts[one]) // 2, got[one]
+        edited = text[:len(text) - half] + texts[other][:half]
+        mine, cut, following = edit_fingerprints.fingerprints([text, edited, texts[other]])
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (r.fingerprint, r.edited_fingerprint) == (mine, cut)
+        assert r.near_edited == edit_fingerprints.likeness(mine, cut)
+        assert r.near_next == edit_fingerprints.likeness(mine, following)
+    assert edit_fingerprints.crossed_with_next(empty).count() == 0
+
+
 def test_edited_copies_are_found_at_the_default_threshold(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choices("abcdefgh ", k=2_000)) for _ in range(20)]
     cuts = [(at, n) for at in (0, 60, 1_000, 1_950) for n in (1, 5, 30)]
     edited = [t[:at] + t[at + n:] for at, n in cuts for t in texts]
     rows = list(enumerate([*texts, *edited, "ab", "ab", "cd"]))
-    marked = edit_fingerprints.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
-    pairs = {(r.a, r.b) for r in edit_fingerprints.edited_copies(marked).collect()}
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = {(r.a, r.b) for r in edit_fingerprints.edited_copies(frame).collect()}
     short = len(rows) - 3
     assert {(i % 20, i) for i in range(20, short)} | {(short, short + 1)} <= pairs
     assert all(a % 20 == b % 20 for a, b in pairs if b < short) and (short, short + 2) not in pairs
@@ -344,8 +369,8 @@ def test_copies_between_shared_header_and_footer_are_one_class(spark):
     bodies = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(30)]
     edited = [b[:185] + b[215:] for b in bodies]
     rows = list(enumerate(header + b + footer for b in [*bodies, *edited]))
-    marked = edit_fingerprints.add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
-    got = {r.doc_id: r.copy_class for r in edit_fingerprints.edited_classes(marked, least=0.95).collect()}
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.copy_class for r in edit_fingerprints.edited_classes(frame, least=0.95).collect()}
     assert got == {i: i % 30 for i in range(60)}
 
 

@@ -42,6 +42,12 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the files of shuffles that nothing refers to any more.  Spark does so
+    when the driver collects garbage, which a large driver may not do before the next step."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-identical documents of every document: 3-word shingles, Jaccard 0.9."""
     return ngram_components(read_table(spark, root, "documents"), words=3, percent=90)
@@ -111,6 +117,7 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     copies that the document belongs to."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     classes = checked_broadcast(materialize(edited_classes(documents)))
+    free_finished_shuffles(spark)
     return (crossed_with_next(documents).join(classes, "doc_id", "left")
             .withColumn("copy_class", F.coalesce("copy_class", "doc_id")))
 

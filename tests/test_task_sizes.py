@@ -4,7 +4,9 @@ import os
 
 from skein.operators import common
 from skein.plans import migration, records
+from skein.sources.streams import record_table_stream
 from skein.sources.tables import read_table
+from skein.streaming import ingest
 
 
 def holding(df, folder):
@@ -20,6 +22,13 @@ def test_new_logs_are_written_by_tasks_of_bounded_size(spark, small, scratch, mo
     assert rows.count() > 1500 and holding(rows, f"{target}/records") > 10
 
 
+def test_ingest_stores_records_by_tasks_of_bounded_size(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    starts = ingest.start_offsets(read_table(spark, small, "topic_partitions"))
+    ingest.run_ingest(spark, record_table_stream(spark, small), scratch, starts, group_id="g0")
+    assert holding(starts, f"{scratch}/records") > 10
+
+
 def test_fields_are_dealt_out_before_copies_are_sought(spark, small, monkeypatch):
     plans = []
     monkeypatch.setattr(records, "materialize", lambda df: plans.append(df) or df)

@@ -3,7 +3,7 @@
 import os
 
 from skein.operators import common
-from skein.plans import migration, records
+from skein.plans import migration, records, streams
 from skein.sources.streams import record_table_stream
 from skein.sources.tables import read_table
 from skein.streaming import ingest
@@ -35,3 +35,11 @@ def test_fields_are_dealt_out_before_copies_are_sought(spark, small, monkeypatch
     records.topic_field_report(spark, small)
     before = plans[0]._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1]
     assert "Generate" in before and "Aggregate" not in before
+
+
+def test_recorded_ingest_works_in_tasks_of_bounded_size(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    monkeypatch.setattr(streams, "new_job_dir", lambda spark, name: scratch)
+    events = streams.stream_lifecycle_events(spark, small)
+    assert events.filter("event_type = 'terminated'").count() == 2
+    assert holding(events, f"{scratch}/ingest/records") > 10

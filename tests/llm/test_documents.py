@@ -374,6 +374,17 @@ def test_copies_between_shared_header_and_footer_are_one_class(spark):
     assert got == {i: i % 30 for i in range(60)}
 
 
+def test_copies_edited_in_many_places_are_found_behind_a_shared_header(spark):
+    rng = random.Random(12)
+    header, footer = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    bodies = ["".join(rng.choices("abcdefgh ", k=2_400)) for _ in range(30)]
+    edited = ["".join(b[at:at + 118] + "#" for at in range(0, len(b), 120)) for b in bodies]
+    rows = list(enumerate(header[:-5 * (i % 7)] + b + footer for i, b in enumerate([*bodies, *edited], 1)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.copy_class for r in edit_fingerprints.edited_classes(frame).collect()}
+    assert got == {i: i % 30 for i in range(60)}
+
+
 def test_next_document_wraps_around(docs, rows, empty):
     want = {r[0]: n[1] for r, n in zip(rows, rows[1:] + rows[:1])}
     for size in (5, 1_000):

@@ -4,9 +4,9 @@ import os
 
 from skein.operators import common
 from skein.plans import migration, records, streams
-from skein.sources.streams import record_table_stream
+from skein.sources.streams import line_table_stream, record_table_stream
 from skein.sources.tables import read_table
-from skein.streaming import ingest
+from skein.streaming import ingest, word_jobs
 
 
 def holding(df, folder):
@@ -43,3 +43,9 @@ def test_recorded_ingest_works_in_tasks_of_bounded_size(spark, small, scratch, m
     events = streams.stream_lifecycle_events(spark, small)
     assert events.filter("event_type = 'terminated'").count() == 2
     assert holding(events, f"{scratch}/ingest/records") > 10
+
+
+def test_words_are_counted_by_tasks_of_bounded_size(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    word_jobs.run_interval_word_count(spark, line_table_stream(spark, small), scratch, 30)
+    assert all(len(spark.read.parquet(f"{scratch}/{stored}").inputFiles()) > 10 for stored in ("partials", "preview"))
